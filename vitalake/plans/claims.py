@@ -31,11 +31,23 @@ def claim_versions(claims: DataFrame) -> DataFrame:
     return claims.select(*claim_columns(claims), F.col("CVE_MES").alias("accounting_month"), *RAW_AMOUNTS)
 
 
+# Winner preference per claim id: greatest accounting month, then latest payment date, then
+# greatest paid text; the remaining columns only make the choice between conflicting
+# copies deterministic. Nulls are least preferred throughout.
+WINNER_PREFERENCE = [
+    "accounting_month", "payment_date", "PAGOS", "state", "cie10_code", "diagnosis", "occurrence_date", "cause",
+    "payment_type", "provider_classification", "certificate_number", "OCURRIDO", "COASEGURO", "DEDUCIBLE",
+]
+
+
+def _pick_winners(versions: DataFrame) -> DataFrame:
+    return latest_by_key(versions.where(F.col("claim_id").isNotNull()), ["claim_id"],
+                         [F.col(c) for c in WINNER_PREFERENCE])
+
+
 def claim_winners(claims: DataFrame) -> DataFrame:
-    """One row per non-null claim id: greatest accounting month, then latest payment date,
-    then greatest paid text (nulls least preferred); combined map-side per claim id."""
-    versions = claim_versions(claims).where(F.col("claim_id").isNotNull())
-    return latest_by_key(versions, ["claim_id"], [F.col("accounting_month"), F.col("payment_date"), F.col("PAGOS")])
+    """One row per non-null claim id under the winner preference; combined map-side per claim id."""
+    return _pick_winners(claim_versions(claims))
 
 
 def deduplicate_claims(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -60,8 +72,7 @@ def merge_claim_batch(existing: DataFrame, batch: DataFrame) -> DataFrame:
     The winner rule is a total preference, so merging is the same rule over the union and a
     repeated merge of one batch changes nothing.
     """
-    return latest_by_key(existing.unionByName(batch).where(F.col("claim_id").isNotNull()), ["claim_id"],
-                         [F.col("accounting_month"), F.col("payment_date"), F.col("PAGOS")])
+    return _pick_winners(existing.unionByName(batch))
 
 
 def merge_claims_batch(spark: SparkSession, source_dir: str, cutoff_month: str | None = None,

@@ -404,7 +404,11 @@ SELECT * FROM (
          NumCertificado AS certificate_number, CVE_MES AS accounting_month, OCURRIDO, PAGOS, COASEGURO, DEDUCIBLE
   FROM claims WHERE SINIESTRO IS NOT NULL)
 QUALIFY row_number() OVER (PARTITION BY claim_id ORDER BY accounting_month DESC NULLS LAST,
-                           payment_date DESC NULLS LAST, PAGOS DESC NULLS LAST) = 1
+                           payment_date DESC NULLS LAST, PAGOS DESC NULLS LAST, state DESC NULLS LAST,
+                           cie10_code DESC NULLS LAST, diagnosis DESC NULLS LAST, occurrence_date DESC NULLS LAST,
+                           cause DESC NULLS LAST, payment_type DESC NULLS LAST,
+                           provider_classification DESC NULLS LAST, certificate_number DESC NULLS LAST,
+                           OCURRIDO DESC NULLS LAST, COASEGURO DESC NULLS LAST, DEDUCIBLE DESC NULLS LAST) = 1
 """
 
 DEDUPLICATE_CLAIMS = f"""
