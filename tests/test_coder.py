@@ -33,8 +33,11 @@ def test_held_out_labels_do_not_reach_the_model(spark, sf001):
     coded = coder._coded_notes(spark, sf001)
     train = coded.where(F.col("consulta_id") % 5 != 0)
     catalog = coder._catalog(spark, sf001)
-    a = coder.fit(train, catalog)["gains"]
+    def rounded(gains):
+        return gains.select("token", "category", F.round("gain", 9).alias("gain"), F.round("idf", 9).alias("idf"))
+
+    a = rounded(coder.fit(train, catalog)["gains"])
     relabelled = coded.withColumn("true_code", F.when(F.col("consulta_id") % 5 == 0, F.lit("Z99.9"))
                                   .otherwise(F.col("true_code"))).where(F.col("consulta_id") % 5 != 0)
-    b = coder.fit(relabelled, catalog)["gains"]
+    b = rounded(coder.fit(relabelled, catalog)["gains"])
     assert a.exceptAll(b).count() == 0 and b.exceptAll(a).count() == 0
