@@ -7,7 +7,7 @@ one strict JSON object (double quotes, no trailing text). The object's keys
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 DEFAULT_LABEL = "model extraction"
@@ -32,7 +32,10 @@ def _after(text: Column, marker: str) -> Column:
 
 
 def reply_body(reply: Column) -> Column:
-    """Trimmed reply with an optional ```json or ``` fence removed."""
+    """Trimmed reply with an optional ```json or ``` fence removed.
+
+    Replies are short; for long texts stage the trimmed text in its own column first.
+    """
     text = strip_whitespace(reply)
     body = (
         F.when(text.contains(_JSON_FENCE), _after(text, _JSON_FENCE))
@@ -46,7 +49,8 @@ def parse_object(body: Column) -> Column:
     """``map<string,string>`` of a body that is exactly one JSON object, else null.
 
     Wrapping the body in brackets makes the parser consume all of it, so trailing text,
-    a second object, an array or a bare string all fail.
+    a second object, an array or a bare string all fail. Give it a column reference (not
+    an expression) when the result is used more than once, so the body is built once.
     """
     wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
     is_object = body.startswith("{") & body.endswith("}") & (F.size(wrapped) == 1)
@@ -58,25 +62,44 @@ def whole_number(text: Column) -> Column:
     return F.when(text.rlike(r"^-?[0-9]+(\.0+)?$"), text.try_cast("decimal(20,1)").try_cast("int"))
 
 
-def parsed_reply(reply: Column, error: Column, label: str = DEFAULT_LABEL) -> Column:
-    """Struct (extracted_diagnosis, extracted_cie10, confidence_score, extraction_reasoning).
+def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
+    """Add ``out``: the ``map<string,string>`` of column ``text`` when it is exactly one JSON
+    object, else null. Parsing happens once per row, in its own projection."""
+    staged = df.withColumn("_jo_arr", F.from_json(
+        F.concat(F.lit("["), F.col(text), F.lit("]")), "array<map<string,string>>", _STRICT_JSON))
+    body = F.col(text)
+    return staged.withColumn(out, F.when(
+        body.startswith("{") & body.endswith("}") & (F.size("_jo_arr") == 1), F.col("_jo_arr")[0])).drop("_jo_arr")
+
+
+RESULT_FIELDS = ["extracted_diagnosis", "extracted_cie10", "confidence_score", "extraction_reasoning"]
+
+
+def with_parsed_reply(df: DataFrame, reply: str = "reply", error: str = "error", label: str = DEFAULT_LABEL) -> DataFrame:
+    """Add extracted_diagnosis, extracted_cie10, confidence_score and extraction_reasoning.
 
     A non-null error or a null reply is a failure carrying the error text; a reply that is
     not one JSON object is a failure with a note. Failures have null text and code and
     confidence 0. A missing confidence key gives 70; a null or non-whole confidence is null.
+
+    The body and the parsed object are separate projections: each is used by several
+    fields, and Catalyst keeps a projection whose expensive expression would otherwise be
+    repeated, so every reply is parsed once. A filter on the result placed directly on top
+    would be pushed below these projections and repeat the parse; store the rows first
+    when filtering on them.
     """
-    obj = parse_object(reply_body(reply))
-    failed_call = error.isNotNull() | reply.isNull()
+    failed = F.col(error).isNotNull() | F.col(reply).isNull()
+    staged = df.withColumn("_rp_failed", failed).withColumn(
+        "_rp_body", F.when(~F.col("_rp_failed"), reply_body(F.col(reply))))
+    staged = with_json_object(staged, "_rp_body", "_rp_obj")
+    obj = F.col("_rp_obj")
+    ok = ~F.col("_rp_failed") & obj.isNotNull()
     confidence = F.when(~F.map_contains_key(obj, "confidence"), F.lit(DEFAULT_CONFIDENCE)).otherwise(
-        whole_number(obj["confidence"])
-    )
-    ok = ~failed_call & obj.isNotNull()
-    return F.struct(
-        F.when(ok, obj["diagnosis_text"]).alias("extracted_diagnosis"),
-        F.when(ok, obj["cie10_code"]).alias("extracted_cie10"),
-        F.when(ok, confidence).otherwise(F.lit(0)).cast("int").alias("confidence_score"),
-        F.when(failed_call, F.coalesce(error, F.lit(NO_REPLY_NOTE)))
-        .when(obj.isNull(), F.lit(UNPARSEABLE_NOTE))
-        .otherwise(F.lit(label))
-        .alias("extraction_reasoning"),
-    )
+        whole_number(obj["confidence"]))
+    return staged.withColumns({
+        "extracted_diagnosis": F.when(ok, obj["diagnosis_text"]),
+        "extracted_cie10": F.when(ok, obj["cie10_code"]),
+        "confidence_score": F.when(ok, confidence).otherwise(F.lit(0)).cast("int"),
+        "extraction_reasoning": F.when(F.col("_rp_failed"), F.coalesce(F.col(error), F.lit(NO_REPLY_NOTE)))
+        .when(obj.isNull(), F.lit(UNPARSEABLE_NOTE)).otherwise(F.lit(label)),
+    }).drop("_rp_failed", "_rp_body", "_rp_obj")

@@ -88,16 +88,19 @@ def load_bronze(
 ) -> DataFrame:
     """Load the five inputs in one run with one timestamp; one row count per table.
 
-    Every input is checked for rows before anything is written, and the five tables are
-    committed together, so a missing or empty input leaves no partly written layer.
+    The five tables are written as one uncommitted run; only when every one has rows are
+    they committed together, so a missing or empty input leaves no partly written layer.
     """
     wh = warehouse or Warehouse.scratch(spark)
     ts = resolve_run_ts(run_ts)
-    tables = {name: bronze_table(spark, source_dir, name, ts) for name in BRONZE_SOURCES}
-    for name, df in tables.items():
-        if not df.take(1):
-            raise EmptyInputError(f"raw input {name} has no rows")
-    commit = wh.publish(LAYER, tables, run_id=new_run_id())
+    run_id = new_run_id()
+    for name in BRONZE_SOURCES:
+        wh.write(LAYER, name, bronze_table(spark, source_dir, name, ts), run_id)
+    counts = wh.row_counts(LAYER, run_id, BRONZE_SOURCES)
+    empty = [name for name in BRONZE_SOURCES if counts[name] == 0]
+    if empty:
+        raise EmptyInputError(f"raw inputs without rows: {', '.join(empty)}; nothing was published")
+    commit = wh.commit(LAYER, run_id, BRONZE_SOURCES, counts)
     return commit.select(
         "table_name",
         F.concat("table_name", F.lit(".parquet")).alias("source_file"),

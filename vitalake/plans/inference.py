@@ -19,12 +19,12 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from vitalake.functions.bands import confidence_band, confidence_bucket
-from vitalake.functions.replies import DEFAULT_LABEL, parsed_reply
+from vitalake.functions.replies import DEFAULT_LABEL, RESULT_FIELDS, with_parsed_reply
 from vitalake.plans.params import DEFAULT_AS_OF, resolve_run_ts
 from vitalake.plans.silver import silver_frame
 from vitalake.sources.raw import read_raw
 from vitalake.sources.schemas import MODEL_REPLIES
-from vitalake.sources.warehouse import Warehouse, run_folder
+from vitalake.sources.warehouse import Warehouse, run_folder, stored
 
 log = logging.getLogger(__name__)
 
@@ -32,7 +32,6 @@ INFERRED_COLUMNS = [
     "consulta_id", "member_id", "consultation_date", "specialty", "extracted_diagnosis",
     "extracted_cie10", "confidence_score", "extraction_reasoning", "_extracted_at",
 ]
-RESULT_FIELDS = ["extracted_diagnosis", "extracted_cie10", "confidence_score", "extraction_reasoning"]
 CONTEXT_SIZE = 50
 
 
@@ -41,10 +40,8 @@ CONTEXT_SIZE = 50
 
 def parse_reply_rows(replies: DataFrame, label: str = DEFAULT_LABEL) -> DataFrame:
     """One parsed row per reply row: text, code, confidence and reasoning, failures included."""
-    parsed = parsed_reply(F.col("reply"), F.col("error"), label)
-    return replies.select("consulta_id", "replied_at", parsed.alias("r")).select(
-        "consulta_id", "replied_at", *[F.col(f"r.{c}").alias(c) for c in RESULT_FIELDS]
-    )
+    return with_parsed_reply(replies.select("consulta_id", "replied_at", "reply", "error"), label=label).select(
+        "consulta_id", "replied_at", *RESULT_FIELDS)
 
 
 def latest_replies(replies: DataFrame) -> DataFrame:
@@ -71,10 +68,8 @@ def infer_from_replies(
     confidence 0 and a reasoning note.
     """
     joined = noted_visits(visits).join(latest_replies(replies), "consulta_id", "left")
-    parsed = parsed_reply(F.col("reply"), F.col("error"), label)
-    return joined.select(
-        "consulta_id", "member_id", "consultation_date", "specialty",
-        *[parsed[c].alias(c) for c in RESULT_FIELDS],
+    return with_parsed_reply(joined, label=label).select(
+        "consulta_id", "member_id", "consultation_date", "specialty", *RESULT_FIELDS,
         F.lit(run_ts).cast("timestamp").alias("_extracted_at"),
     )
 
@@ -213,7 +208,7 @@ def inferred_frame(spark, source_dir, warehouse, visits, run_ts, label=DEFAULT_L
     from the recorded replies in ``source_dir``."""
     if warehouse is not None:
         return warehouse.read("gold", "inferred_diagnoses") if warehouse.exists("gold", "inferred_diagnoses") else None
-    return infer_from_replies(visits, read_raw(spark, source_dir, "model_replies"), run_ts, label)
+    return stored(infer_from_replies(visits, read_raw(spark, source_dir, "model_replies"), run_ts, label), "inferred")
 
 
 def parse_replies(spark: SparkSession, source_dir: str, label: str = DEFAULT_LABEL) -> DataFrame:
@@ -331,11 +326,9 @@ def resume_extraction(
 def inferred_by_visit(visits: DataFrame, replies: DataFrame, run_ts: dt.datetime, label=DEFAULT_LABEL) -> DataFrame:
     """One row per distinct visit id with a note, with the reply time it was built from."""
     distinct_visits = visits.dropDuplicates(["consulta_id"])
-    latest = latest_replies(replies)
-    parsed = parsed_reply(F.col("reply"), F.col("error"), label)
-    return noted_visits(distinct_visits).join(latest, "consulta_id", "left").select(
-        "consulta_id", "member_id", "consultation_date", "specialty",
-        *[parsed[c].alias(c) for c in RESULT_FIELDS],
+    joined = noted_visits(distinct_visits).join(latest_replies(replies), "consulta_id", "left")
+    return with_parsed_reply(joined, label=label).select(
+        "consulta_id", "member_id", "consultation_date", "specialty", *RESULT_FIELDS,
         F.lit(run_ts).cast("timestamp").alias("_extracted_at"),
         F.col("replied_at").alias("_reply_at"),
     )
@@ -353,10 +346,11 @@ def merge_inferred(existing: DataFrame, batch_replies: DataFrame, run_ts: dt.dat
     )
     joined = existing.join(latest, "consulta_id", "left")
     newer = F.col("_b_at").isNotNull() & (F.col("_reply_at").isNull() | (F.col("_b_at") > F.col("_reply_at")))
-    parsed = parsed_reply(F.col("_b_reply"), F.col("_b_error"), label)
-    return joined.select(
+    parsed = with_parsed_reply(joined.withColumnsRenamed({c: f"_old_{c}" for c in RESULT_FIELDS}),
+                               "_b_reply", "_b_error", label)
+    return parsed.select(
         "consulta_id", "member_id", "consultation_date", "specialty",
-        *[F.when(newer, parsed[c]).otherwise(F.col(c)).alias(c) for c in RESULT_FIELDS],
+        *[F.when(newer, F.col(c)).otherwise(F.col(f"_old_{c}")).alias(c) for c in RESULT_FIELDS],
         F.when(newer, F.lit(run_ts).cast("timestamp")).otherwise(F.col("_extracted_at")).alias("_extracted_at"),
         F.when(newer, F.col("_b_at")).otherwise(F.col("_reply_at")).alias("_reply_at"),
     )
@@ -443,14 +437,14 @@ def calibration_counts(inferred_by_visit: DataFrame, coded_notes: DataFrame) ->
 def _all_replies_by_visit(spark, source_dir, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:
     ts = resolve_run_ts(run_ts, as_of)
     visits = _visits(spark, source_dir, None, as_of, run_ts)
-    return inferred_by_visit(visits, read_raw(spark, source_dir, "model_replies"), ts)
+    return stored(inferred_by_visit(visits, read_raw(spark, source_dir, "model_replies"), ts), "inferred-by-visit")
 
 
 def validate_inferred(spark: SparkSession, source_dir: str, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:
     """Inferred codes checked against the catalog, counted by confidence band."""
     ts = resolve_run_ts(run_ts, as_of)
     visits = _visits(spark, source_dir, None, as_of, run_ts)
-    inferred = infer_from_replies(visits, read_raw(spark, source_dir, "model_replies"), ts)
+    inferred = stored(infer_from_replies(visits, read_raw(spark, source_dir, "model_replies"), ts), "inferred")
     return validation_counts(inferred, _catalog(spark, source_dir, None, as_of, run_ts))
 
 

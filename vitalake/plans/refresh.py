@@ -43,7 +43,8 @@ def refresh(
     existing output never reads a table while overwriting it. Recorded model replies are
     used when present (``use_replies=None``); without them gold is built from claims alone.
     With ``enforce``, a failing bronze check stops before silver is written and a failing
-    gold check leaves the new gold tables unpublished.
+    gold check leaves the new gold tables unpublished. The gold tables, the inferred
+    diagnoses and their summary are committed together.
     """
     ts = resolve_run_ts(run_ts, as_of)
     load_bronze(spark, source_dir, warehouse, ts)
@@ -57,14 +58,16 @@ def refresh(
 
     if use_replies is None:
         use_replies = has_input(spark, source_dir, "model_replies")
+    run_id = new_run_id()
+    gold_tables = []
     inferred = None
     if use_replies:
         inferred_rows = infer_from_replies(s["consultations"], read_raw(spark, source_dir, "model_replies"), ts, label)
-        warehouse.publish("gold", {"inferred_diagnoses": inferred_rows})
-        inferred = warehouse.read("gold", "inferred_diagnoses")
-        warehouse.publish("gold", {"extraction_summary": extraction_counts(inferred)})
+        warehouse.write("gold", "inferred_diagnoses", inferred_rows, run_id)
+        inferred = spark.read.parquet(warehouse.table_path("gold", run_id, "inferred_diagnoses"))
+        warehouse.write("gold", "extraction_summary", extraction_counts(inferred), run_id)
+        gold_tables += ["inferred_diagnoses", "extraction_summary"]
 
-    run_id = new_run_id()
     gold = {
         "dim_members": member_dimension(s["members"]),
         "fact_clinical_interactions": clinical_interactions(s["consultations"], s["claims"], s["terms"], s["members"]),
@@ -72,9 +75,10 @@ def refresh(
     }
     for name, df in gold.items():
         warehouse.write("gold", name, df, run_id)
+    gold_tables += list(gold)
     if enforce:
         _gate(run_layer_checks(stored_tables(warehouse, {"gold": run_id}), ("gold",)), "gold")
-    warehouse.commit("gold", run_id, list(gold))
+    warehouse.commit("gold", run_id, gold_tables)
     return run_layer_checks(stored_tables(warehouse))
 
 

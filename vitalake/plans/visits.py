@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalake.functions.replies import parse_object, strip_whitespace, whole_number
+from vitalake.functions.replies import strip_whitespace, whole_number, with_json_object
 from vitalake.plans.claims import claim_winners
 from vitalake.plans.silver import silver_frame
 from vitalake.sources.raw import read_raw
@@ -29,22 +29,25 @@ def note_fields(visits: DataFrame) -> DataFrame:
     """Reason, findings, plan and impression from notes of either JSON version.
 
     Version 2 is an object with ``version`` 2 and a ``nota`` object; version 1 an object
-    with ``motivo``; anything else (legacy plain text) is version 0 with null fields.
+    with ``motivo``; anything else (legacy plain text) is version 0 with null fields. The
+    note and its ``nota`` object are each parsed once, in their own projection.
     """
-    obj = parse_object(strip_whitespace(F.col("closure_json")))
-    nota_text = obj["nota"]
-    nota = F.from_json(nota_text, NOTE_V2_SCHEMA)
-    is_v2 = (whole_number(obj["version"]) == 2) & nota_text.startswith("{") & nota.isNotNull()
-    is_v1 = F.map_contains_key(obj, "motivo")
-    version = F.when(obj.isNull(), 0).when(is_v2, 2).when(is_v1, 1).otherwise(0)
+    notes = visits.where(F.col("closure_json").isNotNull()).select(
+        "consulta_id", strip_whitespace(F.col("closure_json")).alias("_t"))
+    notes = with_json_object(notes, "_t", "_o").drop("_t")
+    notes = notes.withColumn("_n", F.from_json(F.col("_o")["nota"], NOTE_V2_SCHEMA))
+    o, n = F.col("_o"), F.col("_n")
+    is_v2 = (whole_number(o["version"]) == 2) & o["nota"].startswith("{") & n.isNotNull()
+    notes = notes.withColumn(
+        "note_version", F.when(o.isNull(), 0).when(is_v2, 2).when(F.map_contains_key(o, "motivo"), 1)
+        .otherwise(0).cast("int"))
     v = F.col("note_version")
-    return visits.where(F.col("closure_json").isNotNull()).select(
-        "consulta_id", version.cast("int").alias("note_version"), obj.alias("_o"), nota.alias("_n")).select(
+    return notes.select(
         "consulta_id", "note_version",
-        F.when(v == 1, F.col("_o")["motivo"]).when(v == 2, F.col("_n.motivo_consulta")).alias("reason"),
-        F.when(v == 1, F.col("_o")["exploracion"]).when(v == 2, F.col("_n.hallazgos")).alias("findings"),
-        F.when(v == 1, F.col("_o")["plan"]).when(v == 2, F.array_join("_n.indicaciones", "; ")).alias("plan"),
-        F.when(v == 2, F.col("_n.impresion")).alias("impression"))
+        F.when(v == 1, o["motivo"]).when(v == 2, n["motivo_consulta"]).alias("reason"),
+        F.when(v == 1, o["exploracion"]).when(v == 2, n["hallazgos"]).alias("findings"),
+        F.when(v == 1, o["plan"]).when(v == 2, F.array_join(n["indicaciones"], "; ")).alias("plan"),
+        F.when(v == 2, n["impresion"]).alias("impression"))
 
 
 def expand_closure_notes(spark: SparkSession, source_dir: str) -> DataFrame:

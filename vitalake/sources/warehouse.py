@@ -57,6 +57,18 @@ def reliable_checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def stored(df: DataFrame, purpose: str) -> DataFrame:
+    """Write ``df`` once to a fresh scratch folder and return it read back.
+
+    Used where a result feeds several consumers or filters: downstream plans then scan the
+    stored rows instead of recomputing (or, through pushed-down filters, re-evaluating)
+    the expressions that produced them.
+    """
+    path = run_folder(df.sparkSession, purpose)
+    df.write.mode("errorifexists").parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder beneath the scratch root for one run of one job."""
     return f"{scratch_root(spark)}/{purpose}-{new_run_id()}"
@@ -87,13 +99,20 @@ class Warehouse:
         df.write.mode("errorifexists").parquet(path)
         return path
 
-    def commit(self, layer: str, run_id: str, tables: list[str]) -> DataFrame:
+    def row_counts(self, layer: str, run_id: str, tables: list[str]) -> dict[str, int]:
+        """Row counts of tables a run wrote, in one job (Parquet footers answer the counts)."""
+        parts = [self.spark.read.parquet(self.table_path(layer, run_id, t)).groupBy().count()
+                 .select(F.lit(t).alias("table_name"), "count") for t in tables]
+        union = parts[0]
+        for part in parts[1:]:
+            union = union.unionByName(part)
+        return {row.table_name: row["count"] for row in union.collect()}
+
+    def commit(self, layer: str, run_id: str, tables: list[str], counts: dict[str, int] | None = None) -> DataFrame:
         """Publish the tables a run wrote; returns the commit rows (one per table)."""
+        counts = counts or self.row_counts(layer, run_id, tables)
         now = dt.datetime.now(dt.timezone.utc)
-        rows = []
-        for table in tables:
-            count = self.spark.read.parquet(self.table_path(layer, run_id, table)).count()
-            rows.append((layer, table, run_id, count, now))
+        rows = [(layer, table, run_id, counts[table], now) for table in tables]
         commit = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._commit_dir(layer)}/{run_id}")
         known = self.current_versions(layer)
