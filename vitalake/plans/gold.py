@@ -155,7 +155,7 @@ def diagnosis_dimension(
         catalog.where(F.col("cie10_code").isNotNull()).select("cie10_code", "diagnosis_name").distinct()
     )
     keyed = sequence_key(entries, [F.col("cie10_code").asc(), F.col("diagnosis_name").asc_nulls_last()],
-                         "diagnosis_key")
+                         "diagnosis_key", checkpoint=False)
     mean = F.when(
         F.col("age_n") > 0,
         F.round(F.col("age_sum").cast("decimal(38,0)") / F.col("age_n").cast("decimal(20,0)"), 1),
