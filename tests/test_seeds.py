@@ -38,3 +38,20 @@ def test_typed_seed_fails_on_values_that_do_not_fit(spark):
     schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("amount", T.StringType())])
     with pytest.raises(Exception, match="x"):
         read_seed(spark, path, schema).collect()
+
+
+def test_visit_notes_round_trip_through_semicolon_seed(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    from vitalake.sources.schemas import CONSULTATIONS
+
+    visits = spark.read.schema(CONSULTATIONS).parquet(f"{sf0001}/consultations.parquet").drop("recorded_at")
+    folder = tempfile.mkdtemp(prefix="run-seed-", dir="/tmp") + "/visits"
+    (visits.write.option("header", True).option("sep", ";").option("quote", '"').option("escape", '"')
+     .option("quoteAll", True).option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+     .csv(folder))
+    schema = T.StructType([f for f in CONSULTATIONS.fields if f.name != "recorded_at"])
+    back = read_seed(spark, folder, schema, sep=";")
+    assert back.count() == visits.count()
+    assert back.exceptAll(visits).count() == 0 and visits.exceptAll(back).count() == 0
+    assert back.where(F.length("closure") > 10000).count() == visits.where(F.length("closure") > 10000).count()
