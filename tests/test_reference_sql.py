@@ -6,8 +6,9 @@ import pytest
 
 from tests.compare import assert_same
 from vitalake.plans import (
-    bronze, claims, coverage, gold, inference, members, quality, reference_sql as R, silver, timeline, visits,
+    bronze, claims, coverage, gold, inference, members, quality, reference_sql as R, refresh, silver, timeline, visits,
 )
+from vitalake.streaming import jobs as streaming
 
 CASES = [
     (bronze.ingest_certificates, R.INGEST_CERTIFICATES),
@@ -66,6 +67,16 @@ CASES = [
     (visits.visit_to_claim_conversion, R.VISIT_TO_CLAIM_CONVERSION),
     (timeline.patient_journey, R.PATIENT_JOURNEY),
     (timeline.seasonality, R.SEASONALITY),
+    (quality.check_not_null, R.CHECK_NOT_NULL),
+    (claims.standardize_claim_columns, R.STANDARDIZE_CLAIM_COLUMNS),
+    (claims.approx_frequent_codes, R.APPROX_FREQUENT_CODES),
+    (refresh.full_refresh, R.FULL_REFRESH),
+    (quality.enforce_quality_policy, R.ENFORCE_QUALITY_POLICY),
+    (members.member_identity_resolution, R.MEMBER_IDENTITY_RESOLUTION),
+    (visits.expand_closure_notes, R.EXPAND_CLOSURE_NOTES),
+    (inference.upsert_inferred_diagnoses, R.UPSERT_INFERRED_DIAGNOSES),
+    (streaming.stream_note_extraction, R.STREAM_NOTE_EXTRACTION),
+    (streaming.stream_daily_consultations, R.STREAM_DAILY_CONSULTATIONS),
 ]
 
 

@@ -211,7 +211,12 @@ def _dim_diagnoses(spark, source_dir, warehouse, as_of, run_ts, completed_ages,
          for n in ("diagnoses", "claims", "members", "consultations")}
     inferred = inferred_frame(spark, source_dir, warehouse, s["consultations"], ts)
     df = diagnosis_dimension(s["diagnoses"], s["claims"], inferred, s["members"], ts, completed_ages)
-    return _store(spark, warehouse, name, df)
+    return _store(spark, warehouse, name, presentation_order(df))
+
+
+def presentation_order(dim: DataFrame) -> DataFrame:
+    """Most common diagnoses first, then by code (a sort of the catalog-sized table)."""
+    return dim.orderBy(F.desc_nulls_last("total_patients"), "cie10_code", "diagnosis_key")
 
 
 def dim_diagnoses(spark: SparkSession, source_dir: str, warehouse=None, as_of=DEFAULT_AS_OF, run_ts=None) -> DataFrame:

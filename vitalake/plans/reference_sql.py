@@ -8,6 +8,9 @@ for the query whose rows it states.
 
 from __future__ import annotations
 
+from vitalake.functions.naming import snake_case
+from vitalake.sources.schemas import RAW_SCHEMAS
+
 RUN_TS = "TIMESTAMP '2025-10-01 00:00:00'"
 AS_OF_YEAR = 2025
 
@@ -604,3 +607,113 @@ SELECT 'claim_codes_in_catalog', count(*),
        count(*) FILTER (WHERE CIE10 IN (SELECT code FROM pathologies WHERE code IS NOT NULL)) - count(*)
 FROM claims WHERE CIE10 IS NOT NULL
 """
+
+
+CHECK_NOT_NULL = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, '{c}' AS column_name, count(*) FILTER (WHERE \"{c}\" IS NULL) AS null_rows, "
+    f"count(*) AS total_rows FROM {t}"
+    for t, schema in RAW_SCHEMAS.items() for c in schema.fieldNames())
+
+STANDARDIZE_CLAIM_COLUMNS = "SELECT " + ", ".join(
+    f'"{c}" AS {snake_case(c)}' for c in RAW_SCHEMAS["claims"].fieldNames()) + " FROM claims"
+
+APPROX_FREQUENT_CODES = """
+WITH g AS (SELECT CVE_MES AS accounting_month, CIE10 AS cie10_code, count(*) AS est_rows FROM claims
+           WHERE CIE10 IS NOT NULL GROUP BY 1, 2),
+m AS (SELECT *, sum(est_rows) OVER (PARTITION BY accounting_month) AS month_rows FROM g)
+SELECT accounting_month, cie10_code, est_rows, CAST(month_rows AS BIGINT) AS month_rows FROM m
+WHERE est_rows >= month_rows * 0.05
+"""
+
+_LAYER_TABLES = {
+    "certificates": "certificates", "terms": "terms", "consultations": "consultations", "claims": "claims",
+    "pathologies": "pathologies", "silver_members": "sm", "silver_terms": "st", "silver_consultations": "sv",
+    "silver_claims": "sc", "silver_diagnoses": "sd", "fact_clinical_interactions": "fact",
+    "dim_members": "dm", "dim_diagnoses": "dd",
+}
+
+
+def _quality_report() -> str:
+    from vitalake.plans.quality import LAYER_CHECKS
+
+    parts = []
+    for layer, table, col, check in LAYER_CHECKS:
+        t = _LAYER_TABLES[table]
+        if check == "not_null":
+            failures = f"(SELECT count(*) FROM {t} WHERE \"{col}\" IS NULL)"
+        elif check == "unique":
+            failures = (f"(SELECT count(*) FROM (SELECT \"{col}\" FROM {t} WHERE \"{col}\" IS NOT NULL "
+                        f"GROUP BY 1 HAVING count(*) > 1))")
+        else:
+            failures = (f"(SELECT count(*) FROM {t} WHERE {col} IS NOT NULL AND {col} NOT IN "
+                        f"(SELECT member_id FROM dm WHERE member_id IS NOT NULL))")
+        parts.append(f"SELECT '{layer}' AS layer, '{table}' AS table_name, '{col}' AS column_name, "
+                     f"'{check}' AS check_name, CAST({failures} AS BIGINT) AS failures")
+    return (f"WITH sm AS ({SILVER_MEMBERS}), st AS ({SILVER_TERMS}), sv AS ({SILVER_VISITS}), sc AS ({SILVER_CLAIMS}), "
+            f"sd AS ({SILVER_DIAGNOSES}), fact AS ({FACT_CLINICAL_INTERACTIONS}), dm AS ({DIM_MEMBERS}), "
+            f"dd AS ({DIM_DIAGNOSES}), r AS ({' UNION ALL '.join(parts)}) SELECT *, failures = 0 AS passed FROM r")
+
+
+QUALITY_REPORT = _quality_report()
+FULL_REFRESH = QUALITY_REPORT
+
+ENFORCE_QUALITY_POLICY = f"""
+WITH r AS ({QUALITY_REPORT}),
+l AS (SELECT layer, count(*) FILTER (WHERE NOT passed) AS failed_checks FROM r GROUP BY layer)
+SELECT layer, failed_checks, CASE WHEN layer = 'silver' THEN 'warn' ELSE 'error' END AS severity,
+       CASE WHEN failed_checks = 0 THEN 'pass' WHEN layer = 'silver' THEN 'warn' ELSE 'fail' END AS verdict FROM l
+"""
+
+MEMBER_IDENTITY_RESOLUTION = """
+WITH RECURSIVE l AS (
+  SELECT id AS node, 'c:' || CAST(numero_certificado AS VARCHAR) AS value FROM certificates
+  WHERE id IS NOT NULL AND numero_certificado IS NOT NULL
+  UNION SELECT id, 'e:' || lower(trim(email)) FROM certificates WHERE id IS NOT NULL AND email IS NOT NULL),
+e AS (SELECT DISTINCT a.node AS x, b.node AS y FROM l a JOIN l b ON a.value = b.value),
+r(x, y) AS (SELECT x, y FROM e UNION SELECT r.x, e.y FROM r JOIN e ON r.y = e.x),
+c AS (SELECT n.id AS member_id, coalesce(min(r.y), n.id) AS cluster_id
+      FROM (SELECT DISTINCT id FROM certificates WHERE id IS NOT NULL) n LEFT JOIN r ON r.x = n.id GROUP BY n.id)
+SELECT member_id, cluster_id, count(*) OVER (PARTITION BY cluster_id) AS cluster_size FROM c
+"""
+
+EXPAND_CLOSURE_NOTES = f"""
+WITH v AS (SELECT consulta_id, {_ws_trim('closure_json')} AS t FROM ({SILVER_VISITS}) WHERE closure_json IS NOT NULL),
+o AS (SELECT consulta_id, t, CASE WHEN starts_with(t, '{{') AND ends_with(t, '}}') AND json_valid(t)
+                               THEN json_type(t) = 'OBJECT' ELSE false END AS is_obj FROM v),
+k AS (SELECT consulta_id, CASE WHEN is_obj THEN t END AS j FROM o),
+s AS (SELECT consulta_id, j,
+        CASE WHEN j IS NULL THEN 0
+             WHEN regexp_full_match(json_extract_string(j, '$.version'), '-?[0-9]+(\\.0+)?')
+                  AND TRY_CAST(TRY_CAST(json_extract_string(j, '$.version') AS DECIMAL(20,1)) AS INTEGER) = 2
+                  AND json_type(j, '$.nota') = 'OBJECT' THEN 2
+             WHEN json_type(j, '$.motivo') IS NOT NULL THEN 1 ELSE 0 END AS note_version FROM k)
+SELECT consulta_id, CAST(note_version AS INTEGER) AS note_version,
+       CASE note_version WHEN 1 THEN json_extract_string(j, '$.motivo') WHEN 2 THEN json_extract_string(j, '$.nota.motivo_consulta') END AS reason,
+       CASE note_version WHEN 1 THEN json_extract_string(j, '$.exploracion') WHEN 2 THEN json_extract_string(j, '$.nota.hallazgos') END AS findings,
+       CASE note_version WHEN 1 THEN json_extract_string(j, '$.plan')
+            WHEN 2 THEN array_to_string(CAST(json_extract(j, '$.nota.indicaciones') AS VARCHAR[]), '; ') END AS plan,
+       CASE note_version WHEN 2 THEN json_extract_string(j, '$.nota.impresion') END AS impression
+FROM s
+"""
+
+STREAM_DAILY_CONSULTATIONS = """
+SELECT d AS visit_date, upper(trim(specialty)) AS specialty, count(DISTINCT id) AS visits
+FROM (SELECT *, CAST(try_strptime(fecha_consulta, '%Y-%m-%d') AS DATE) AS d FROM consultations)
+WHERE d IS NOT NULL AND recorded_at <= CAST(d AS TIMESTAMP) + INTERVAL 90 DAY GROUP BY 1, 2
+"""
+
+STREAM_NOTE_EXTRACTION = f"""
+SELECT consulta_id, member_id, consultation_date, specialty, extracted_diagnosis, extracted_cie10, confidence_score
+FROM ({INFERRED_BY_VISIT})
+"""
+
+UPSERT_INFERRED_DIAGNOSES = f"""
+WITH cut AS (SELECT max(f) AS c FROM (SELECT consulta_id, min(replied_at) AS f FROM model_replies GROUP BY 1)),
+v AS (SELECT DISTINCT consulta_id, member_id, consultation_date, specialty FROM ({SILVER_VISITS})
+      WHERE closure_json IS NOT NULL),
+r AS ({LATEST_REPLIES}),
+b AS (SELECT v.*, r.reply, r.error, r.replied_at, {body_columns('r.reply', 'r.error')} FROM v LEFT JOIN r USING (consulta_id))
+SELECT consulta_id, member_id, consultation_date, specialty, {parsed_reply_select()},
+       CASE WHEN replied_at > (SELECT c FROM cut) THEN {RUN_TS} + INTERVAL 1 DAY ELSE {RUN_TS} END AS _extracted_at
+FROM b
+"""

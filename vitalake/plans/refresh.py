@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.replies import DEFAULT_LABEL
 from vitalake.plans.bronze import load_bronze
-from vitalake.plans.gold import clinical_interactions, diagnosis_dimension, member_dimension
+from vitalake.plans.gold import clinical_interactions, diagnosis_dimension, member_dimension, presentation_order
 from vitalake.plans.inference import extraction_counts, infer_from_replies
 from vitalake.plans.params import DEFAULT_AS_OF, resolve_run_ts
 from vitalake.plans.quality import has_input, policy_verdicts, run_layer_checks, stored_tables
@@ -71,7 +71,7 @@ def refresh(
     gold = {
         "dim_members": member_dimension(s["members"]),
         "fact_clinical_interactions": clinical_interactions(s["consultations"], s["claims"], s["terms"], s["members"]),
-        "dim_diagnoses": diagnosis_dimension(s["diagnoses"], s["claims"], inferred, s["members"], ts),
+        "dim_diagnoses": presentation_order(diagnosis_dimension(s["diagnoses"], s["claims"], inferred, s["members"], ts)),
     }
     for name, df in gold.items():
         warehouse.write("gold", name, df, run_id)
