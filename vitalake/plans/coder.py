@@ -92,14 +92,14 @@ def load(spark: SparkSession, folder: str) -> dict:
 def predict(model: dict, notes: DataFrame) -> DataFrame:
     """(consulta_id, predicted_code, score) for notes (consulta_id, closure_json)."""
     idf = model["gains"].select("token", "idf").distinct()
-    note_w = tokens(notes, "consulta_id", "closure_json").join(idf, "token")
+    all_tokens = tokens(notes, "consulta_id", "closure_json", 3)
+    note_w = all_tokens.where(F.length("token") >= 4).join(idf, "token")
     note_norm = note_w.groupBy("consulta_id").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("nn"))
     scored = note_w.join(model["gains"].drop("idf"), "token").groupBy("consulta_id", "category").agg(
         F.sum(F.col("idf") * F.col("gain")).alias("dot")).join(note_norm, "consulta_id").withColumn(
         "s", F.col("dot") / F.col("nn"))
     best = scored.groupBy("consulta_id").agg(
         F.max_by("category", F.struct("s", F.col("category"))).alias("category"), F.max("s").alias("score"))
-    all_tokens = tokens(notes, "consulta_id", "closure_json", 3)
     entry_sizes = model["entries"].groupBy("cie10_code").agg(F.count(F.lit(1)).alias("size"))
     candidates = best.join(model["entries"], "category")
     overlap = candidates.join(all_tokens, ["consulta_id", "token"], "left_semi").groupBy(
