@@ -31,8 +31,12 @@ def claim_date(col: Column | str) -> Column:
 
 
 def iso_date(col: Column | str) -> Column:
-    """Strict ``yyyy-MM-dd`` date: null stays null and any other text fails the job."""
-    return F.to_date(F.col(col) if isinstance(col, str) else col, "yyyy-MM-dd")
+    """Strict ``yyyy-MM-dd`` date: null stays null and any other text fails the job
+    (whatever the session's ANSI setting)."""
+    text = F.col(col) if isinstance(col, str) else col
+    parsed = F.try_to_date(text, "yyyy-MM-dd")
+    bad = text.isNotNull() & (parsed.isNull() | ~text.rlike(r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"))
+    return F.when(bad, F.raise_error(F.concat(F.lit("not an ISO yyyy-MM-dd date: "), text))).otherwise(parsed)
 
 
 def calendar_age(birth: Column, as_of: Column) -> Column:
