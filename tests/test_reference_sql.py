@@ -77,6 +77,8 @@ CASES = [
     (inference.upsert_inferred_diagnoses, R.UPSERT_INFERRED_DIAGNOSES),
     (streaming.stream_note_extraction, R.STREAM_NOTE_EXTRACTION),
     (streaming.stream_daily_consultations, R.STREAM_DAILY_CONSULTATIONS),
+    (coverage.claim_coverage_context, R.CLAIM_COVERAGE_CONTEXT),
+    (claims.provider_paid_trend, R.PROVIDER_PAID_TREND),
 ]
 
 

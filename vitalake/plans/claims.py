@@ -276,3 +276,23 @@ def claim_categories(winners: DataFrame) -> DataFrame:
     """Claim winners with the three-character category of their normalised code."""
     return winners.select("claim_id", "certificate_number",
                           code_category(normalize_code(F.col("cie10_code"))).alias("category"))
+
+
+def paid_trend(winners: DataFrame) -> DataFrame:
+    """Per provider and accounting month: claims, paid, the average over that month and the
+    two preceding months present, and the change from the previous month present.
+
+    The windows run over the monthly aggregate (one row per provider and month).
+    """
+    monthly = winners.groupBy("provider_classification", "accounting_month").agg(
+        F.count(F.lit(1)).alias("claims"), _money("PAGOS").alias("paid"))
+    w = Window.partitionBy("provider_classification").orderBy("accounting_month")
+    return monthly.select(
+        "provider_classification", "accounting_month", "claims", "paid",
+        F.avg("paid").over(w.rowsBetween(-2, 0)).cast("decimal(18,2)").alias("paid_3m_avg"),
+        (F.col("paid") - F.lag("paid").over(w)).cast("decimal(18,2)").alias("paid_change"))
+
+
+def provider_paid_trend(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Monthly paid money per provider with a three-month rolling average (one row per claim id)."""
+    return paid_trend(_winners(spark, source_dir))

@@ -92,3 +92,27 @@ def status(members: DataFrame, terms: DataFrame, as_of: dt.date) -> DataFrame:
 def member_status(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_AS_OF) -> DataFrame:
     """Active or inactive flag per member on ``as_of``."""
     return status(silver_frame(spark, source_dir, "members", as_of), silver_frame(spark, source_dir, "terms"), as_of)
+
+
+def claims_in_spells(claims: DataFrame, members: DataFrame, terms: DataFrame) -> DataFrame:
+    """Each dated claim row, per member sharing its certificate, with the coverage spell
+    containing its occurrence date (null spell fields when uncovered).
+
+    Spells are disjoint per member, so at most one matches; the join is on the member with a
+    range condition over that member's few spells.
+    """
+    claimants = claims.where(F.col("occurrence_date").isNotNull()).select(
+        "claim_id", "certificate_number", "occurrence_date").join(
+        members.select("member_id", "certificate_number"), "certificate_number")
+    cover = spells(terms).select(F.col("member_id").alias("_m"), "spell_no", "spell_start", "spell_end")
+    inside = (F.col("member_id") == F.col("_m")) & (F.col("occurrence_date") >= F.col("spell_start")) & (
+        F.col("occurrence_date") < F.col("spell_end"))
+    return claimants.join(cover, inside, "left").select(
+        "claim_id", "member_id", "occurrence_date", "spell_no", "spell_start",
+        F.datediff("occurrence_date", "spell_start").cast("bigint").alias("days_into_spell"))
+
+
+def claim_coverage_context(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Claims with the claimant's coverage spell on the occurrence date and days into it."""
+    return claims_in_spells(silver_frame(spark, source_dir, "claims"), silver_frame(spark, source_dir, "members"),
+                            silver_frame(spark, source_dir, "terms"))

@@ -717,3 +717,26 @@ SELECT consulta_id, member_id, consultation_date, specialty, {parsed_reply_selec
        CASE WHEN replied_at > (SELECT c FROM cut) THEN {RUN_TS} + INTERVAL 1 DAY ELSE {RUN_TS} END AS _extracted_at
 FROM b
 """
+
+CLAIM_COVERAGE_CONTEXT = f"""
+WITH c AS (SELECT claim_id, certificate_number, occurrence_date FROM ({SILVER_CLAIMS}) WHERE occurrence_date IS NOT NULL),
+m AS (SELECT member_id, certificate_number FROM ({SILVER_MEMBERS})), s AS ({COVERAGE_SPELLS}),
+cm AS (SELECT c.claim_id, m.member_id, c.occurrence_date FROM c JOIN m ON c.certificate_number = m.certificate_number)
+SELECT cm.claim_id, cm.member_id, cm.occurrence_date, s.spell_no, s.spell_start,
+       CAST(date_diff('day', s.spell_start, cm.occurrence_date) AS BIGINT) AS days_into_spell
+FROM cm LEFT JOIN s ON s.member_id = cm.member_id AND cm.occurrence_date >= s.spell_start AND cm.occurrence_date < s.spell_end
+"""
+
+PROVIDER_PAID_TREND = f"""
+WITH g AS (SELECT provider_classification, accounting_month, count(*) AS claims,
+                  CAST(sum({amount('PAGOS')}) AS DECIMAL(18,2)) AS paid FROM ({CLAIM_WINNERS}) GROUP BY 1, 2),
+w AS (SELECT *, sum(CAST(paid * 100 AS HUGEINT)) OVER r AS cents, count(paid) OVER r AS n,
+                  lag(paid) OVER (PARTITION BY provider_classification ORDER BY accounting_month) AS prev
+           FROM g WINDOW r AS (PARTITION BY provider_classification ORDER BY accounting_month
+                               ROWS BETWEEN 2 PRECEDING AND CURRENT ROW))
+SELECT provider_classification, accounting_month, claims, paid,
+       CASE WHEN n > 0 THEN CAST(sign(cents) * ((2 * abs(cents) + n) // (2 * n)) AS DECIMAL(20,0)) * 0.01 END
+           AS paid_3m_avg,
+       CAST(paid - prev AS DECIMAL(18,2)) AS paid_change
+FROM w
+"""
