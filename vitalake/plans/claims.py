@@ -15,7 +15,7 @@ from vitalake.operators.dedup import latest_by_key
 from vitalake.operators.quantiles import exact_quantiles
 from vitalake.plans.silver import claim_columns, silver_frame
 from vitalake.sources.raw import read_raw
-from vitalake.sources.warehouse import Warehouse
+from vitalake.sources.warehouse import Warehouse, stored
 
 log = logging.getLogger(__name__)
 
@@ -51,12 +51,16 @@ def claim_winners(claims: DataFrame) -> DataFrame:
 
 
 def deduplicate_claims(spark: SparkSession, source_dir: str) -> DataFrame:
-    """One row per claim id (corrected re-sends resolved); logs how many rows were dropped."""
+    """One row per claim id (corrected re-sends resolved); logs how many rows were dropped.
+
+    The winners are stored once, so both counts come from file metadata rather than a
+    second run of the deduplication.
+    """
     claims = read_raw(spark, source_dir, "claims")
-    winners = claim_winners(claims)
-    counts = claims.agg(F.count(F.lit(1)).alias("n")).first().n, winners.count()
-    log.info("deduplicate_claims: %d rows in, %d kept, %d dropped", counts[0], counts[1], counts[0] - counts[1])
-    return winners.select(*DEDUP_COLUMNS)
+    winners = stored(claim_winners(claims).select(*DEDUP_COLUMNS), "claims-deduplicated")
+    rows_in, kept = claims.count(), winners.count()
+    log.info("deduplicate_claims: %d rows in, %d kept, %d dropped", rows_in, kept, rows_in - kept)
+    return winners
 
 
 def default_cutoff_month(claims: DataFrame) -> str:
