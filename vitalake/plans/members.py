@@ -122,6 +122,9 @@ def diagnosis_incidence(spark: SparkSession, source_dir: str) -> DataFrame:
     return incidence(silver_frame(spark, source_dir, "claims"), silver_frame(spark, source_dir, "members"))
 
 
+CATEGORY_ALPHABET = 26 * 100
+
+
 def _category_index(category):
     """Dense index of a three-character category (letter, two digits): 0..2599."""
     return (F.ascii(F.substring(category, 1, 1)) - 65) * 100 + F.substring(category, 2, 2).cast("int")
@@ -140,7 +143,7 @@ def comorbidity(winners: DataFrame, members: DataFrame, min_members: int = 5) ->
     held = claim_categories(winners).where(F.col("category").isNotNull()).join(
         members.select("member_id", "certificate_number"), "certificate_number").select(
         "member_id", _category_index(F.col("category")).alias("item")).distinct()
-    pairs = pair_holder_counts(held, "member_id", "item").where(F.col("holders") >= min_members)
+    pairs = pair_holder_counts(held, "member_id", "item", CATEGORY_ALPHABET).where(F.col("holders") >= min_members)
     return pairs.select(_index_category(F.col("item_a")).alias("category_a"),
                         _index_category(F.col("item_b")).alias("category_b"), F.col("holders").alias("members"))
 
