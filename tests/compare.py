@@ -28,7 +28,7 @@ def _norm(v):
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
         return v
     if isinstance(v, decimal.Decimal):
-        return v.quantize(decimal.Decimal("0.01")) if v == v.to_integral_value() or True else v
+        return v.normalize()
     if isinstance(v, (list, tuple)):
         return tuple(_norm(x) for x in v)
     return v

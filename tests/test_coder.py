@@ -24,7 +24,8 @@ def test_held_out_category_accuracy(spark, sf001):
 
     predictions = coder.predict_note_codes(spark, sf001, folder)
     catalog = read_raw(spark, sf001, "pathologies").select(F.col("code").alias("predicted_code"))
-    assert predictions.where(F.col("predicted_code").isNotNull()).join(catalog, "predicted_code", "left_anti").count() == 0
+    assert predictions.where(F.col("predicted_code").isNull()).count() == 0
+    assert predictions.join(catalog, "predicted_code", "left_anti").count() == 0
     assert predictions.join(coded, "consulta_id", "left_semi").count() == 0
     assert predictions.select("consulta_id").distinct().count() == predictions.count()
 

@@ -15,7 +15,8 @@ joins and grouped sums:
   the predicted code (ties: fewest extra name tokens, then the shortest code).
 
 The score is the winning category's cosine similarity, in [0, 1]. Notes sharing no
-vocabulary token with any category get no code and score 0.
+vocabulary token with any category get the most common training category's first catalog
+code and score 0.
 """
 
 from __future__ import annotations
@@ -74,7 +75,9 @@ def fit(train_notes: DataFrame, catalog: DataFrame, max_df: float = MAX_DF) -> d
                                                    "idf")
     entries = tokens(catalog.select("cie10_code", "diagnosis_name"), "cie10_code", "diagnosis_name", 3).join(
         catalog.select("cie10_code", "category").distinct(), "cie10_code")
-    return {"gains": gains, "entries": entries}
+    top = note_docs.groupBy("category").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "category").limit(1)
+    fallback = top.join(catalog, "category").groupBy("category").agg(F.min("cie10_code").alias("cie10_code"))
+    return {"gains": gains, "entries": entries, "fallback": fallback}
 
 
 def save(model: dict, folder: str) -> dict:
@@ -86,7 +89,7 @@ def save(model: dict, folder: str) -> dict:
 
 
 def load(spark: SparkSession, folder: str) -> dict:
-    return {name: spark.read.parquet(f"{folder}/{name}") for name in ("gains", "entries")}
+    return {name: spark.read.parquet(f"{folder}/{name}") for name in ("gains", "entries", "fallback")}
 
 
 def predict(model: dict, notes: DataFrame) -> DataFrame:
@@ -111,8 +114,11 @@ def predict(model: dict, notes: DataFrame) -> DataFrame:
                           F.col("cie10_code"))
     picked = options.groupBy("consulta_id").agg(
         F.max_by("cie10_code", preference).alias("predicted_code"), F.first("score").alias("score"))
+    # A note sharing no vocabulary token gets the most common training category's code, score 0.
+    fallback = model["fallback"].first()
     unscored = notes.select("consulta_id").join(picked, "consulta_id", "left_anti").select(
-        "consulta_id", F.lit(None).cast("string").alias("predicted_code"), F.lit(0.0).alias("score"))
+        "consulta_id", F.lit(fallback.cie10_code if fallback else None).cast("string").alias("predicted_code"),
+        F.lit(0.0).alias("score"))
     return picked.select("consulta_id", "predicted_code", F.least(F.col("score"), F.lit(1.0)).cast("double").alias(
         "score")).unionByName(unscored)
 
