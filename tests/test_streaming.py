@@ -77,3 +77,28 @@ def test_note_extraction_equals_keyed_table(spark, sf001, landing):
            f"confidence_score FROM ({R.INFERRED_BY_VISIT})")
     assert_same(jobs.stream_note_extraction(spark, landing, out), sql, sf001)
     assert_same(jobs.stream_note_extraction(spark, landing, out), sql, sf001)
+
+
+class CountingClient:
+    """Made-up model for the test: answers every prompt with one fixed code."""
+
+    def complete(self, prompt: str) -> str:
+        return '{"diagnosis_text": "Prueba", "cie10_code": "J11", "confidence": 90}'
+
+
+def _counting_client():
+    return CountingClient()
+
+
+def test_note_stream_calls_the_model_once_per_visit_across_restarts(spark, sf001, landing):
+    out = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    for _ in range(2):
+        for q in jobs.start_note_extraction(spark, landing, out, client_factory=_counting_client, concurrency=2,
+                                            max_files_per_trigger=1):
+            jobs.run_to_end(q)
+    calls = spark.read.parquet(f"{out}/replies")
+    noted = duck(sf001).execute("select count(distinct id) from consultations where closure is not null").fetchall()[0][0]
+    assert calls.count() == noted
+    assert calls.select("consulta_id").distinct().count() == noted
+    view = jobs.note_extraction_view(spark, out)
+    assert view.count() == noted and view.where("extracted_cie10 = 'J11'").count() == noted

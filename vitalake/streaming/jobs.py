@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from vitalake.functions.dates import iso_date
-from vitalake.functions.replies import DEFAULT_LABEL
-from vitalake.plans.inference import RESULT_FIELDS, parse_reply_rows
+from vitalake.functions.replies import DEFAULT_LABEL, with_parsed_reply
+from vitalake.plans.inference import RESULT_FIELDS, call_model, prompts_frame
 from vitalake.sources.schemas import CLAIMS
 from vitalake.sources.warehouse import run_folder
 from vitalake.streaming.common import changelog_writer, latest_from_changelog, run_to_end, stream_raw
@@ -130,29 +131,67 @@ def stream_quality_counters(spark: SparkSession, landing_dir: str, output_dir: s
 
 VISITS_SCHEMA = "consulta_id bigint, member_id bigint, consultation_date date, specialty string"
 REPLIES_SCHEMA = ("consulta_id bigint, replied_at timestamp, extracted_diagnosis string, extracted_cie10 string, "
-                  "confidence_score int, extraction_reasoning string")
+                  "confidence_score int, extraction_reasoning string, call_ok boolean")
+
+
+def _parsed(replies: DataFrame, label: str) -> DataFrame:
+    """Parsed reply rows plus whether the call itself succeeded (an answer, parseable or not)."""
+    flagged = replies.select("consulta_id", "replied_at", "reply", "error",
+                             (F.col("error").isNull() & F.col("reply").isNotNull()).alias("call_ok"))
+    return with_parsed_reply(flagged, label=label).select("consulta_id", "replied_at", *RESULT_FIELDS, "call_ok")
 
 
 def start_note_extraction(spark: SparkSession, landing_dir: str, out: str, label: str = DEFAULT_LABEL,
-                          available_now: bool = True, max_files_per_trigger: int | None = None):
-    """Two streams feeding the keyed inferred table: visits with a note (first copy of each
-    id) and parsed model replies. Replies are parsed once, as they arrive; the table view
-    takes each visit's newest reply, so a later reply updates the visit in place."""
+                          available_now: bool = True, max_files_per_trigger: int | None = None,
+                          client_factory=None, context: str = "", concurrency: int = 8):
+    """Streams feeding the keyed inferred table: visits with a note (first copy of each id)
+    and parsed model replies. Replies are parsed once, as they arrive; the table view takes
+    each visit's newest reply, so a later reply updates the visit in place.
+
+    With ``client_factory``, each batch of new visits is also sent to the model, but only the
+    visits without a successful stored reply: a batch replayed after a restart finds the
+    replies its first attempt stored and asks for nothing again.
+    """
     def trig(w):
         return w.trigger(availableNow=True) if available_now else w.trigger(processingTime="1 minute")
 
-    visits = stream_raw(spark, landing_dir, "consultations", max_files_per_trigger).where(
-        F.col("closure").isNotNull()).dropDuplicates(["id"]).select(
+    raw_visits = stream_raw(spark, landing_dir, "consultations", max_files_per_trigger).where(
+        F.col("closure").isNotNull()).dropDuplicates(["id"])
+    visits = raw_visits.select(
         F.col("id").alias("consulta_id"), F.col("certificate_number").alias("member_id"),
-        iso_date("fecha_consulta").alias("consultation_date"), "specialty")
-    replies = parse_reply_rows(stream_raw(spark, landing_dir, "model_replies", max_files_per_trigger), label)
+        iso_date("fecha_consulta").alias("consultation_date"), "specialty",
+        F.col("closure").alias("closure_json"))
+    record_visit = changelog_writer(f"{out}/visits")
+    record_reply = changelog_writer(f"{out}/replies")
+
+    def on_visits(batch: DataFrame, batch_id: int) -> None:
+        record_visit(batch.drop("closure_json"), batch_id)
+        if client_factory is None:
+            return
+        answered = _answered(spark, f"{out}/replies")
+        pending = batch.join(answered, "consulta_id", "left_anti") if answered is not None else batch
+        replies = call_model(prompts_frame(pending, context), client_factory, concurrency)
+        record_reply(_parsed(replies, label), batch_id)
+
     q1 = trig(visits.writeStream.option("checkpointLocation", f"{out}/_checkpoint_visits")
-              .foreachBatch(changelog_writer(f"{out}/visits"))).start()
+              .foreachBatch(on_visits)).start()
+    if client_factory is not None:
+        return (q1,)
+    replies = _parsed(stream_raw(spark, landing_dir, "model_replies", max_files_per_trigger), label)
     q2 = trig(replies.writeStream.option("checkpointLocation", f"{out}/_checkpoint_replies")
-              .foreachBatch(changelog_writer(f"{out}/replies"))).start()
+              .foreachBatch(record_reply)).start()
     return q1, q2
 
 
+def _answered(spark: SparkSession, path: str):
+    """Visit ids with a successful stored call, or None before any reply is stored."""
+    try:
+        log = spark.read.schema(f"{REPLIES_SCHEMA}, _batch_id bigint").parquet(path)
+        return log.where("call_ok").select("consulta_id").distinct()
+    except AnalysisException:
+        return None
+
+
 def note_extraction_view(spark: SparkSession, out: str) -> DataFrame:
     """One row per visit id with a note and the result of its newest reply (failure if none)."""
     visits = latest_from_changelog(spark, f"{out}/visits", VISITS_SCHEMA, ["consulta_id"])
