@@ -72,3 +72,27 @@ def test_empty_input_publishes_nothing(spark, sf0001):
     with pytest.raises(EmptyInputError):
         load_bronze(spark, source, wh)
     assert not any(wh.exists("bronze", t) for t in ("certificates", "terms", "claims"))
+
+
+def test_gold_failure_leaves_gold_unpublished(spark, sf0001):
+    import os
+
+    from pyspark.sql import Window
+
+    # Inputs made for the test: repeated keys removed so that bronze passes; the catalog keeps
+    # its codes listed under two names, so the diagnosis dimension's code is not unique.
+    source = tempfile.mkdtemp(prefix="run-src-", dir="/tmp")
+    firsts = {"terms": "id", "consultations": "id", "claims": "SINIESTRO"}
+    for name in ("certificates", "terms", "consultations", "claims", "pathologies", "model_replies"):
+        df = spark.read.parquet(os.path.join(sf0001, f"{name}.parquet"))
+        if name in firsts:
+            key = firsts[name]
+            df = df.withColumn("_r", F.row_number().over(Window.partitionBy(key).orderBy(*df.columns))).where(
+                "_r = 1").drop("_r")
+        df.write.parquet(os.path.join(source, f"{name}.parquet"))
+    wh = _warehouse(spark)
+    with pytest.raises(QualityGateError, match="gold"):
+        refresh(spark, source, wh, enforce=True)
+    assert wh.exists("silver", "claims")
+    assert not wh.exists("gold", "dim_diagnoses")
+    assert not wh.exists("gold", "fact_clinical_interactions")
