@@ -1,4 +1,4 @@
-"""Readers for the raw extracts: Parquet tables and the original delimited seed files."""
+"""Readers for the raw extracts: Parquet tables and delimited seed files (CSV)."""
 
 from __future__ import annotations
 
