@@ -49,9 +49,10 @@ def _catalog(spark, source_dir) -> DataFrame:
 
 
 def _coded_notes(spark, source_dir) -> DataFrame:
+    """Every human-coded visit with its note text (null when the visit or its note is missing)."""
     visits = distinct_visits(silver_frame(spark, source_dir, "consultations")).where(F.col("closure_json").isNotNull())
     labels = read_raw(spark, source_dir, "coded_notes").select("consulta_id", F.col("cie10_code").alias("true_code"))
-    return visits.select("consulta_id", "closure_json").join(labels, "consulta_id")
+    return labels.join(visits.select("consulta_id", "closure_json"), "consulta_id", "left")
 
 
 def fit(train_notes: DataFrame, catalog: DataFrame, max_df: float = MAX_DF) -> dict:
@@ -125,11 +126,13 @@ def predict(model: dict, notes: DataFrame) -> DataFrame:
 
 def train_note_coder(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:
     """Train on coded visits with consulta_id % 5 != 0, store the model, and predict the
-    held-out fifth (never seen in training): one row per test visit with the true code."""
+    held-out fifth (never seen in training): one row per test visit with the true code. A
+    test visit without note text gets the fallback code with score 0."""
     folder = model_dir or run_folder(spark, "note-coder")
     coded = _coded_notes(spark, source_dir)
     held_out = F.col("consulta_id") % HOLD_OUT_MODULUS == 0
-    model = save(fit(coded.where(~held_out), _catalog(spark, source_dir)), folder)
+    train = coded.where(~held_out & F.col("closure_json").isNotNull())
+    model = save(fit(train, _catalog(spark, source_dir)), folder)
     test = coded.where(held_out)
     return predict(model, test.select("consulta_id", "closure_json")).join(
         test.select("consulta_id", "true_code"), "consulta_id")
