@@ -9,15 +9,22 @@ is one matrix row, so no group ever expands into all of its pairs.
 
 from __future__ import annotations
 
+import sys
+
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 _BLOCK = 2048
 
+# Functions of this module run inside Python tasks; shipping them by value means executors
+# need only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def _gram_partition(alphabet: int):
     """Per task: sum the block Gram matrices into one alphabet x alphabet matrix and emit its

@@ -9,12 +9,15 @@ replies, choosing the latest reply per visit and all counting stay in the JVM.
 
 from __future__ import annotations
 
+import sys
+
 import datetime as dt
 import logging
 import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,6 +31,10 @@ from vitalake.sources.warehouse import Warehouse, run_folder, stored
 
 log = logging.getLogger(__name__)
 
+# Functions of this module run inside Python tasks; shipping them by value means executors
+# need only numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 INFERRED_COLUMNS = [
     "consulta_id", "member_id", "consultation_date", "specialty", "extracted_diagnosis",
     "extracted_cie10", "confidence_score", "extraction_reasoning", "_extracted_at",
