@@ -93,3 +93,36 @@ def test_range_merge_matches_single_round(spark):
     want = flagged.groupBy("member_id", "s").agg(F.min("start_date").alias("start"), F.max("end_date").alias("end"),
                                                  F.count(F.lit(1)).alias("n")).drop("s")
     assert got.exceptAll(want).count() == 0 and want.exceptAll(got).count() == 0
+
+
+def test_components_of_a_long_chain_and_a_hot_value(spark):
+    from vitalake.operators.components import min_label_components
+
+    # Made-up links: members 1..400 form one chain (i shares a value with i+1), members
+    # 1000..1299 all share one value, members 2000.. are alone.
+    links = [(i, f"c:{i}") for i in range(1, 401)] + [(i + 1, f"c:{i}") for i in range(1, 400)]
+    links += [(i, "e:shared") for i in range(1000, 1300)]
+    nodes = list(range(1, 401)) + list(range(1000, 1300)) + list(range(2000, 2050))
+    comp = min_label_components(spark.createDataFrame([(n,) for n in nodes], "node bigint"),
+                                spark.createDataFrame(links, "node bigint, value string"))
+    got = {r.node: r.component for r in comp.collect()}
+    by_value = {}
+    for n, v in links:
+        by_value.setdefault(v, []).append(n)
+    neighbours = {n: set() for n in nodes}
+    for group in by_value.values():
+        for n in group:
+            neighbours[n].update(group)
+    want = {}
+    for start in nodes:
+        if start in want:
+            continue
+        seen, todo = {start}, [start]
+        while todo:
+            for nxt in neighbours[todo.pop()]:
+                if nxt not in seen:
+                    seen.add(nxt)
+                    todo.append(nxt)
+        for n in seen:
+            want[n] = min(seen)
+    assert got == want
