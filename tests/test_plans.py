@@ -41,3 +41,13 @@ def test_scans_read_only_needed_columns(spark, sf0001):
     schemas = re.findall(r"ReadSchema: struct<([^>]*)>", text) or re.findall(r"ReadSchema: (struct<[^\]]*>)", text)
     text_all = " ".join(schemas) if schemas else text
     assert "PAGOS" not in text_all and "DIAGNOSIS" not in text_all
+
+
+def test_stored_timeline_prunes_years(spark, sf0001):
+    from pyspark.sql import functions as F
+
+    stored = gold.fact_clinical_interactions(spark, sf0001)
+    assert dict(stored.dtypes)["year"] == "bigint"
+    text = plan(stored.where(F.col("year") == 2023))
+    scans = [line for line in text.splitlines() if "PartitionFilters" in line]
+    assert scans and all("PartitionFilters: []" not in line for line in scans)

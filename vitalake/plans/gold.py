@@ -12,12 +12,15 @@ from vitalake.functions.dates import completed_age, day_of_week_sunday0
 from vitalake.operators.keys import sequence_key
 from vitalake.plans.params import DEFAULT_AS_OF, resolve_run_ts
 from vitalake.plans.silver import silver_frame
-from vitalake.sources.warehouse import Warehouse
+from vitalake.sources.warehouse import Warehouse, new_run_id
 
 LAYER = "gold"
 
 VISIT, CLAIM, TERM = "CONSULTA", "SINIESTRO", "INICIO_MEMBRESIA"
 
+# The timeline is stored one folder per event year, so year-filtered reads prune the rest.
+TIMELINE_PARTITIONS = ["year"]
+
 INTERACTION_COLUMNS = [
     "interaction_key", "interaction_type", "interaction_id", "member_id", "certificate_number",
     "interaction_date", "specialty", "doctor_id", "cie10_code", "claim_id", "closure_json",
@@ -182,9 +185,11 @@ def _silver(spark, source_dir, warehouse, name, as_of, run_ts) -> DataFrame:
     return silver_frame(spark, source_dir, name, as_of, run_ts)
 
 
-def _store(spark, warehouse, name, df) -> DataFrame:
+def _store(spark, warehouse, name, df, partition_by=None) -> DataFrame:
     wh = warehouse or Warehouse.scratch(spark)
-    wh.publish(LAYER, {name: df})
+    run_id = new_run_id()
+    wh.write(LAYER, name, df, run_id, partition_by)
+    wh.commit(LAYER, run_id, [name])
     return wh.read(LAYER, name)
 
 
@@ -200,7 +205,7 @@ def fact_clinical_interactions(spark: SparkSession, source_dir: str, warehouse=N
     s = {n: _silver(spark, source_dir, warehouse, n, as_of, run_ts)
          for n in ("consultations", "claims", "terms", "members")}
     df = clinical_interactions(s["consultations"], s["claims"], s["terms"], s["members"])
-    return _store(spark, warehouse, "fact_clinical_interactions", df)
+    return _store(spark, warehouse, "fact_clinical_interactions", df, TIMELINE_PARTITIONS)
 
 
 def _dim_diagnoses(spark, source_dir, warehouse, as_of, run_ts, completed_ages, name) -> DataFrame:

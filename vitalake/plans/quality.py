@@ -98,7 +98,7 @@ def stored_tables(warehouse: Warehouse, run_ids: dict[str, str] | None = None) -
     out = {}
     for name, (layer, stored) in TABLE_LOCATIONS.items():
         if run_ids and layer in run_ids:
-            out[name] = warehouse.spark.read.parquet(warehouse.table_path(layer, run_ids[layer], stored))
+            out[name] = warehouse.read_version(layer, run_ids[layer], stored)
         elif warehouse.exists(layer, stored):
             out[name] = warehouse.read(layer, stored)
     return out

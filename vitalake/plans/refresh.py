@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from vitalake.functions.replies import DEFAULT_LABEL
 from vitalake.plans.bronze import load_bronze
-from vitalake.plans.gold import clinical_interactions, diagnosis_dimension, member_dimension, presentation_order
+from vitalake.plans.gold import TIMELINE_PARTITIONS, clinical_interactions, diagnosis_dimension, member_dimension, presentation_order
 from vitalake.plans.inference import extraction_counts, infer_from_replies
 from vitalake.plans.params import DEFAULT_AS_OF, resolve_run_ts
 from vitalake.plans.quality import has_input, policy_verdicts, run_layer_checks, stored_tables
@@ -64,7 +64,7 @@ def refresh(
     if use_replies:
         inferred_rows = infer_from_replies(s["consultations"], read_raw(spark, source_dir, "model_replies"), ts, label)
         warehouse.write("gold", "inferred_diagnoses", inferred_rows, run_id)
-        inferred = spark.read.parquet(warehouse.table_path("gold", run_id, "inferred_diagnoses"))
+        inferred = warehouse.read_version("gold", run_id, "inferred_diagnoses")
         warehouse.write("gold", "extraction_summary", extraction_counts(inferred), run_id)
         gold_tables += ["inferred_diagnoses", "extraction_summary"]
 
@@ -74,7 +74,7 @@ def refresh(
         "dim_diagnoses": presentation_order(diagnosis_dimension(s["diagnoses"], s["claims"], inferred, s["members"], ts)),
     }
     for name, df in gold.items():
-        warehouse.write("gold", name, df, run_id)
+        warehouse.write("gold", name, df, run_id, TIMELINE_PARTITIONS if name == "fact_clinical_interactions" else None)
     gold_tables += list(gold)
     if enforce:
         _gate(run_layer_checks(stored_tables(warehouse, {"gold": run_id}), ("gold",)), "gold")

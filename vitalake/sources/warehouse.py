@@ -15,13 +15,16 @@ is left to the operator's retention policy.
 from __future__ import annotations
 
 import datetime as dt
+import json
 import uuid
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-COMMIT_SCHEMA = "layer string, table_name string, run_id string, row_count bigint, committed_at timestamp"
+COMMIT_SCHEMA = ("layer string, table_name string, run_id string, row_count bigint, committed_at timestamp, "
+                 "schema_json string, partition_by string")
 
 
 def new_run_id() -> str:
@@ -81,6 +84,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, dict[str, str]] = {}
+        self._schemas: dict[tuple[str, str], str] = {}
+        self._written: dict[tuple[str, str, str], tuple[str, str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
@@ -93,10 +98,18 @@ class Warehouse:
     def _commit_dir(self, layer: str) -> str:
         return f"{self.root}/{layer}/_commits"
 
-    def write(self, layer: str, table: str, df: DataFrame, run_id: str) -> str:
-        """Write one table version; invisible to readers until :meth:`commit`."""
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None) -> str:
+        """Write one table version; invisible to readers until :meth:`commit`.
+
+        ``partition_by`` stores the table in one folder per value, so readers filtering on
+        those columns skip the other folders.
+        """
         path = self.table_path(layer, run_id, table)
-        df.write.mode("errorifexists").parquet(path)
+        writer = df.write.mode("errorifexists")
+        if partition_by:
+            writer = writer.partitionBy(*partition_by)
+        writer.parquet(path)
+        self._written[(layer, run_id, table)] = (df.schema.json(), ",".join(partition_by or []))
         return path
 
     def row_counts(self, layer: str, run_id: str, tables: list[str]) -> dict[str, int]:
@@ -112,13 +125,15 @@ class Warehouse:
         """Publish the tables a run wrote; returns the commit rows (one per table)."""
         counts = counts or self.row_counts(layer, run_id, tables)
         now = dt.datetime.now(dt.timezone.utc)
-        rows = [(layer, table, run_id, counts[table], now) for table in tables]
+        rows = [(layer, table, run_id, counts[table], now,
+                 *self._written.get((layer, run_id, table), (None, None))) for table in tables]
         commit = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._commit_dir(layer)}/{run_id}")
         known = self.current_versions(layer)
-        for table in tables:
+        for table, row in zip(tables, rows):
             if run_id > known.get(table, ""):
                 known[table] = run_id
+                self._schemas[(layer, table)] = row[5]
         return commit
 
     def publish(self, layer: str, tables: dict[str, DataFrame], run_id: str | None = None) -> DataFrame:
@@ -143,12 +158,16 @@ class Warehouse:
         :meth:`reload` to see commits made by other writers.
         """
         if layer not in self._versions:
-            latest = self.commits(layer).groupBy("table_name").agg(F.max("run_id").alias("run_id"))
-            self._versions[layer] = {row.table_name: row.run_id for row in latest.collect()}
+            newest = F.max_by(F.struct("run_id", "schema_json"), F.col("run_id")).alias("v")
+            latest = self.commits(layer).groupBy("table_name").agg(newest).collect()
+            self._versions[layer] = {row.table_name: row.v.run_id for row in latest}
+            for row in latest:
+                self._schemas[(layer, row.table_name)] = row.v.schema_json
         return self._versions[layer]
 
     def reload(self) -> None:
         self._versions.clear()
+        self._schemas.clear()
 
     def exists(self, layer: str, table: str) -> bool:
         return table in self.current_versions(layer)
@@ -157,4 +176,13 @@ class Warehouse:
         versions = self.current_versions(layer)
         if table not in versions:
             raise FileNotFoundError(f"no committed table {layer}.{table} under {self.root}")
-        return self.spark.read.parquet(self.table_path(layer, versions[table], table))
+        return self.read_version(layer, versions[table], table, self._schemas.get((layer, table)))
+
+    def read_version(self, layer: str, run_id: str, table: str, schema_json: str | None = None) -> DataFrame:
+        """One table version, read with its recorded schema (column types and order as written)."""
+        if schema_json is None:
+            schema_json = self._written.get((layer, run_id, table), (None, None))[0]
+        reader = self.spark.read
+        if schema_json:
+            reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
+        return reader.parquet(self.table_path(layer, run_id, table))
