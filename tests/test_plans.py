@@ -48,6 +48,7 @@ def test_stored_timeline_prunes_years(spark, sf0001):
 
     stored = gold.fact_clinical_interactions(spark, sf0001)
     assert dict(stored.dtypes)["year"] == "bigint"
+    assert stored.columns[-3:] == ["year", "month", "day_of_week"]
     text = plan(stored.where(F.col("year") == 2023))
     scans = [line for line in text.splitlines() if "PartitionFilters" in line]
     assert scans and all("PartitionFilters: []" not in line for line in scans)

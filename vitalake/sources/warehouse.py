@@ -182,7 +182,8 @@ class Warehouse:
         """One table version, read with its recorded schema (column types and order as written)."""
         if schema_json is None:
             schema_json = self._written.get((layer, run_id, table), (None, None))[0]
-        reader = self.spark.read
-        if schema_json:
-            reader = reader.schema(T.StructType.fromJson(json.loads(schema_json)))
-        return reader.parquet(self.table_path(layer, run_id, table))
+        path = self.table_path(layer, run_id, table)
+        if not schema_json:
+            return self.spark.read.parquet(path)
+        schema = T.StructType.fromJson(json.loads(schema_json))
+        return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
