@@ -52,6 +52,8 @@ def test_ages_bands_and_weekdays(spark):
     assert done == [64, 69, 0, 1]
     bands = one_column(spark, [64, 65, 74, 75, 84, 85, None], "int").select(age_band(F.col("v"))).collect()
     assert [r[0] for r in bands] == ["<65", "65-74", "65-74", "75-84", "75-84", "85+", "85+"]
+    labelled = one_column(spark, [64, None], "int").select(age_band(F.col("v"), "unknown")).collect()
+    assert [r[0] for r in labelled] == ["<65", "unknown"]
     sunday = spark.createDataFrame([(dt.date(2023, 1, 1),)], "d date").select(day_of_week_sunday0(F.col("d")))
     assert sunday.first()[0] == 0
 

@@ -6,10 +6,12 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 
-def age_band(age: Column) -> Column:
-    """'<65', '65-74', '75-84', else '85+' (a null age also lands in '85+')."""
+def age_band(age: Column, unknown: str | None = None) -> Column:
+    """'<65', '65-74', '75-84', else '85+'. A null age lands in '85+' unless ``unknown``
+    names a label of its own for it."""
+    bands = F.when(age.isNull() & F.lit(unknown is not None), F.lit(unknown))
     return (
-        F.when(age < 65, "<65")
+        bands.when(age < 65, "<65")
         .when(age.between(65, 74), "65-74")
         .when(age.between(75, 84), "75-84")
         .otherwise("85+")

@@ -28,12 +28,15 @@ INTERACTION_COLUMNS = [
 ]
 
 
-def member_dimension(members: DataFrame) -> DataFrame:
-    """Silver members with a surrogate key and a four-way age band; narrow, no shuffle."""
+def member_dimension(members: DataFrame, unknown_age: str | None = None) -> DataFrame:
+    """Silver members with a surrogate key and a four-way age band; narrow, no shuffle.
+
+    A member without a birth date is in '85+' unless ``unknown_age`` gives a label for it.
+    """
     return members.select(
         F.col("member_id").alias("member_key"),
         "member_id", "certificate_number", "full_name", "email", "age",
-        age_band(F.col("age")).alias("age_group"),
+        age_band(F.col("age"), unknown_age).alias("age_group"),
         "birth_date", "city", "gender", "_ingested_at",
     )
 
