@@ -96,3 +96,36 @@ def test_gold_failure_leaves_gold_unpublished(spark, sf0001):
     assert wh.exists("silver", "claims")
     assert not wh.exists("gold", "dim_diagnoses")
     assert not wh.exists("gold", "fact_clinical_interactions")
+
+
+class FixedCodeClient:
+    """Made-up model for the test: every note gets the same code."""
+
+    def complete(self, prompt: str) -> str:
+        return '{"diagnosis_text": "Prueba", "cie10_code": "A00", "confidence": 88}'
+
+
+def _fixed_client():
+    return FixedCodeClient()
+
+
+def test_refresh_with_a_live_client(spark, sf0001):
+    wh = _warehouse(spark)
+    report = refresh(spark, sf0001, wh, client_factory=_fixed_client, concurrency=2)
+    assert report.count() == 36
+    visits = wh.read("silver", "consultations")
+    assert wh.read("silver", "model_replies").count() == visits.where(
+        F.col("closure_json").isNotNull()).select("consulta_id").distinct().count()
+    inferred = wh.read("gold", "inferred_diagnoses")
+    assert inferred.count() == visits.where(F.col("closure_json").isNotNull()).count()
+    assert inferred.where("extracted_cie10 = 'A00' and confidence_score = 88").count() == inferred.count()
+
+
+def test_checks_subset_by_name(spark, sf0001):
+    from vitalake.plans.quality import run_layer_checks, stored_tables
+
+    wh = _warehouse(spark)
+    refresh(spark, sf0001, wh, use_replies=False)
+    subset = run_layer_checks(stored_tables(wh), names={"dim_members", "claims"}).collect()
+    assert sorted((r.table_name, r.check_name) for r in subset) == [
+        ("claims", "not_null"), ("claims", "unique"), ("dim_members", "not_null"), ("dim_members", "unique")]

@@ -61,14 +61,17 @@ SEVERITY = {"bronze": "error", "silver": "warn", "gold": "error"}
 REPORT_SCHEMA = "layer string, table_name string, column_name string, check_name string, failures bigint, passed boolean"
 
 
-def run_layer_checks(tables: dict[str, DataFrame], layers: tuple[str, ...] = ("bronze", "silver", "gold")) -> DataFrame:
-    """Run the layer checks over the given tables (keyed by report table name).
+def run_layer_checks(tables: dict[str, DataFrame], layers: tuple[str, ...] = ("bronze", "silver", "gold"),
+                     names: set[str] | None = None) -> DataFrame:
+    """Run the layer checks over the given tables (keyed by report table name), optionally
+    only those of some layers or some table names.
 
     The not-null checks of one table share one scan; each unique check is one grouped
     count; the relationship check is one anti join of pre-counted keys.
     """
     parts = []
-    for table in dict.fromkeys(t for layer, t, _, _ in LAYER_CHECKS if layer in layers):
+    for table in dict.fromkeys(t for layer, t, _, _ in LAYER_CHECKS
+                               if layer in layers and (names is None or t in names)):
         df = tables[table]
         checks = [(layer, col, chk) for layer, t, col, chk in LAYER_CHECKS if t == table]
         layer = checks[0][0]

@@ -9,10 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from vitalake.functions.replies import DEFAULT_LABEL
 from vitalake.plans.bronze import load_bronze
 from vitalake.plans.gold import TIMELINE_PARTITIONS, clinical_interactions, diagnosis_dimension, member_dimension, presentation_order
-from vitalake.plans.inference import extraction_counts, infer_from_replies
+from vitalake.plans.inference import call_model, context_text, extraction_counts, infer_from_replies, prompts_frame
 from vitalake.plans.params import DEFAULT_AS_OF, resolve_run_ts
 from vitalake.plans.quality import has_input, policy_verdicts, run_layer_checks, stored_tables
 from vitalake.plans.silver import SILVER_TABLES, build_silver
+from vitalake.plans.visits import distinct_visits
 from vitalake.sources.raw import read_raw
 from vitalake.sources.warehouse import Warehouse, new_run_id
 
@@ -36,12 +37,16 @@ def refresh(
     use_replies: bool | None = None,
     enforce: bool = False,
     label: str = DEFAULT_LABEL,
+    client_factory=None,
+    concurrency: int = 8,
 ) -> DataFrame:
     """Rebuild every layer into ``warehouse`` with one run timestamp, then check it.
 
     Each layer reads the stored layer below it. Every table version is new, so a rerun over
     existing output never reads a table while overwriting it. Recorded model replies are
     used when present (``use_replies=None``); without them gold is built from claims alone.
+    With ``client_factory`` the model is called once per visit with a note instead, and its
+    replies are stored in silver before anything reads them.
     With ``enforce``, a failing bronze check stops before silver is written and a failing
     gold check leaves the new gold tables unpublished. The gold tables, the inferred
     diagnoses and their summary are committed together.
@@ -57,12 +62,19 @@ def refresh(
     s = {name: warehouse.read("silver", name) for name in SILVER_TABLES}
 
     if use_replies is None:
-        use_replies = has_input(spark, source_dir, "model_replies")
+        use_replies = client_factory is None and has_input(spark, source_dir, "model_replies")
+    replies = None
+    if client_factory is not None:
+        prompts = prompts_frame(distinct_visits(s["consultations"]), context_text(s["diagnoses"]))
+        warehouse.publish("silver", {"model_replies": call_model(prompts, client_factory, concurrency)})
+        replies = warehouse.read("silver", "model_replies")
+    elif use_replies:
+        replies = read_raw(spark, source_dir, "model_replies")
     run_id = new_run_id()
     gold_tables = []
     inferred = None
-    if use_replies:
-        inferred_rows = infer_from_replies(s["consultations"], read_raw(spark, source_dir, "model_replies"), ts, label)
+    if replies is not None:
+        inferred_rows = infer_from_replies(s["consultations"], replies, ts, label)
         warehouse.write("gold", "inferred_diagnoses", inferred_rows, run_id)
         inferred = warehouse.read_version("gold", run_id, "inferred_diagnoses")
         warehouse.write("gold", "extraction_summary", extraction_counts(inferred), run_id)
