@@ -52,3 +52,22 @@ def test_stored_timeline_prunes_years(spark, sf0001):
     text = plan(stored.where(F.col("year") == 2023))
     scans = [line for line in text.splitlines() if "PartitionFilters" in line]
     assert scans and all("PartitionFilters: []" not in line for line in scans)
+
+
+def test_rebuild_joins_members_without_shuffling_bucketed_sides(spark, sf0001):
+    import tempfile
+
+    from vitalake.plans.refresh import refresh
+    from vitalake.sources.warehouse import Warehouse
+
+    wh = Warehouse(spark, tempfile.mkdtemp(prefix="run-wh-", dir="/tmp") + "/wh")
+    refresh(spark, sf0001, wh, use_replies=False)
+    s = {n: wh.read("silver", n) for n in ("consultations", "terms", "members")}
+    previous = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = s["consultations"].join(s["members"].select("member_id", "certificate_number"), "member_id", "left")
+        text = plan(joined)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", previous)
+    assert "SortMergeJoin" in text and "Exchange" not in text

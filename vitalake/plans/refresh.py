@@ -18,6 +18,9 @@ from vitalake.sources.raw import read_raw
 from vitalake.sources.warehouse import Warehouse, new_run_id
 
 
+MEMBER_KEYED = {"members", "consultations", "terms"}
+
+
 class QualityGateError(RuntimeError):
     """An error-severity layer check failed; later layers were not published."""
 
@@ -58,7 +61,12 @@ def refresh(
 
     silver = {name: build_silver(name, warehouse.read("bronze", raw), as_of)
               for name, (raw, _) in SILVER_TABLES.items()}
-    warehouse.publish("silver", silver)
+    # Tables keyed by member are bucketed alike, so the gold joins on member_id need no shuffle.
+    buckets = (int(spark.conf.get("spark.sql.shuffle.partitions")), "member_id")
+    silver_run = new_run_id()
+    for name, df in silver.items():
+        warehouse.write("silver", name, df, silver_run, bucket_by=buckets if name in MEMBER_KEYED else None)
+    warehouse.commit("silver", silver_run, list(silver))
     s = {name: warehouse.read("silver", name) for name in SILVER_TABLES}
 
     if use_replies is None:

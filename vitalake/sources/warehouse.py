@@ -15,6 +15,7 @@ is left to the operator's retention policy.
 from __future__ import annotations
 
 import datetime as dt
+import hashlib
 import json
 import uuid
 
@@ -24,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 COMMIT_SCHEMA = ("layer string, table_name string, run_id string, row_count bigint, committed_at timestamp, "
-                 "schema_json string, partition_by string")
+                 "schema_json string, partition_by string, bucket_by string")
 
 
 def new_run_id() -> str:
@@ -84,8 +85,8 @@ class Warehouse:
         self.spark = spark
         self.root = root.rstrip("/")
         self._versions: dict[str, dict[str, str]] = {}
-        self._schemas: dict[tuple[str, str], str] = {}
-        self._written: dict[tuple[str, str, str], tuple[str, str]] = {}
+        self._schemas: dict[tuple[str, str], tuple[str, str]] = {}
+        self._written: dict[tuple[str, str, str], tuple[str, str, str]] = {}
 
     @classmethod
     def scratch(cls, spark: SparkSession, purpose: str = "warehouse") -> "Warehouse":
@@ -98,18 +99,26 @@ class Warehouse:
     def _commit_dir(self, layer: str) -> str:
         return f"{self.root}/{layer}/_commits"
 
-    def write(self, layer: str, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None) -> str:
+    def write(self, layer: str, table: str, df: DataFrame, run_id: str, partition_by: list[str] | None = None,
+              bucket_by: tuple[int, str] | None = None) -> str:
         """Write one table version; invisible to readers until :meth:`commit`.
 
         ``partition_by`` stores the table in one folder per value, so readers filtering on
-        those columns skip the other folders.
+        those columns skip the other folders. ``bucket_by=(n, column)`` hash-buckets and sorts
+        the files on the column: tables bucketed alike join on it without a shuffle.
         """
         path = self.table_path(layer, run_id, table)
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
-        writer.parquet(path)
-        self._written[(layer, run_id, table)] = (df.schema.json(), ",".join(partition_by or []))
+        if bucket_by:
+            n, column = bucket_by
+            writer.format("parquet").bucketBy(n, column).sortBy(column).option("path", path).saveAsTable(
+                _catalog_name(path))
+        else:
+            writer.parquet(path)
+        spec = f"{bucket_by[0]}:{bucket_by[1]}" if bucket_by else None
+        self._written[(layer, run_id, table)] = (df.schema.json(), ",".join(partition_by or []), spec)
         return path
 
     def row_counts(self, layer: str, run_id: str, tables: list[str]) -> dict[str, int]:
@@ -126,14 +135,14 @@ class Warehouse:
         counts = counts or self.row_counts(layer, run_id, tables)
         now = dt.datetime.now(dt.timezone.utc)
         rows = [(layer, table, run_id, counts[table], now,
-                 *self._written.get((layer, run_id, table), (None, None))) for table in tables]
+                 *self._written.get((layer, run_id, table), (None, None, None))) for table in tables]
         commit = self.spark.createDataFrame(rows, COMMIT_SCHEMA)
         commit.coalesce(1).write.mode("errorifexists").parquet(f"{self._commit_dir(layer)}/{run_id}")
         known = self.current_versions(layer)
         for table, row in zip(tables, rows):
             if run_id > known.get(table, ""):
                 known[table] = run_id
-                self._schemas[(layer, table)] = row[5]
+                self._schemas[(layer, table)] = (row[5], row[7])
         return commit
 
     def publish(self, layer: str, tables: dict[str, DataFrame], run_id: str | None = None) -> DataFrame:
@@ -158,11 +167,11 @@ class Warehouse:
         :meth:`reload` to see commits made by other writers.
         """
         if layer not in self._versions:
-            newest = F.max_by(F.struct("run_id", "schema_json"), F.col("run_id")).alias("v")
+            newest = F.max_by(F.struct("run_id", "schema_json", "bucket_by"), F.col("run_id")).alias("v")
             latest = self.commits(layer).groupBy("table_name").agg(newest).collect()
             self._versions[layer] = {row.table_name: row.v.run_id for row in latest}
             for row in latest:
-                self._schemas[(layer, row.table_name)] = row.v.schema_json
+                self._schemas[(layer, row.table_name)] = (row.v.schema_json, row.v.bucket_by)
         return self._versions[layer]
 
     def reload(self) -> None:
@@ -176,14 +185,37 @@ class Warehouse:
         versions = self.current_versions(layer)
         if table not in versions:
             raise FileNotFoundError(f"no committed table {layer}.{table} under {self.root}")
-        return self.read_version(layer, versions[table], table, self._schemas.get((layer, table)))
+        schema_json, bucket_by = self._schemas.get((layer, table), (None, None))
+        return self.read_version(layer, versions[table], table, schema_json, bucket_by)
 
-    def read_version(self, layer: str, run_id: str, table: str, schema_json: str | None = None) -> DataFrame:
-        """One table version, read with its recorded schema (column types and order as written)."""
+    def read_version(self, layer: str, run_id: str, table: str, schema_json: str | None = None,
+                     bucket_by: str | None = None) -> DataFrame:
+        """One table version, read with its recorded schema (column types and order as written).
+
+        A bucketed table is read through a session-catalog table defined over its files, so
+        its bucketing is known to the planner.
+        """
         if schema_json is None:
-            schema_json = self._written.get((layer, run_id, table), (None, None))[0]
+            schema_json, _, bucket_by = self._written.get((layer, run_id, table), (None, None, None))
         path = self.table_path(layer, run_id, table)
         if not schema_json:
             return self.spark.read.parquet(path)
         schema = T.StructType.fromJson(json.loads(schema_json))
+        if bucket_by:
+            return self._bucketed(path, schema, bucket_by).select(*schema.fieldNames())
         return self.spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
+
+    def _bucketed(self, path: str, schema: T.StructType, bucket_by: str) -> DataFrame:
+        name = _catalog_name(path)
+        if not self.spark.catalog.tableExists(name):
+            n, column = bucket_by.split(":", 1)
+            columns = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+            self.spark.sql(
+                f"CREATE TABLE IF NOT EXISTS {name} ({columns}) USING parquet CLUSTERED BY (`{column}`) "
+                f"SORTED BY (`{column}`) INTO {int(n)} BUCKETS LOCATION '{path}'")
+        return self.spark.table(name)
+
+
+def _catalog_name(path: str) -> str:
+    """Session-catalog name of the table stored at ``path``."""
+    return "vitalake_" + hashlib.sha1(path.encode()).hexdigest()[:20]
