@@ -108,6 +108,9 @@ class Warehouse:
         the files on the column: tables bucketed alike join on it without a shuffle.
         """
         path = self.table_path(layer, run_id, table)
+        if bucket_by:
+            # One task per bucket, so each bucket is one file rather than one per writing task.
+            df = df.repartition(bucket_by[0], bucket_by[1])
         writer = df.write.mode("errorifexists")
         if partition_by:
             writer = writer.partitionBy(*partition_by)
