@@ -59,3 +59,15 @@ def test_claims_merge_is_idempotent_and_equals_full_dedup(spark, sf001):
     twice = claims.merge_claim_batch(once, batch)
     assert _same(once, twice)
     assert _same(once, claims.claim_winners(raw))
+
+
+def test_dedup_report_counts(spark):
+    from vitalake.sources.schemas import CLAIMS
+
+    def row(claim_id):
+        return (claim_id,) + (None,) * 12 + ("202001", "31/01/2020", "PAGO DIRECTO", "P", None)
+
+    raw = spark.createDataFrame([row("A"), row("A"), row("A"), row("B"), row(None), row(None)], CLAIMS)
+    report = claims.dedup_report(raw).first()
+    assert (report.input_rows, report.kept_rows, report.dropped_rows, report.null_id_rows) == (6, 2, 4, 2)
+    assert claims.claim_winners(raw).count() == report.kept_rows

@@ -50,6 +50,19 @@ def claim_winners(claims: DataFrame) -> DataFrame:
     return _pick_winners(claim_versions(claims))
 
 
+def dedup_report(claims: DataFrame) -> DataFrame:
+    """One row: claim rows received, claim ids kept, rows dropped, and rows dropped for a
+    missing claim id. Counted per claim id first, so repeated ids combine map-side."""
+    per_id = claims.groupBy("SINIESTRO").agg(F.count(F.lit(1)).alias("n"))
+    return per_id.agg(
+        F.sum("n").alias("input_rows"),
+        F.count("SINIESTRO").alias("kept_rows"),
+        F.coalesce(F.sum(F.when(F.col("SINIESTRO").isNull(), F.col("n"))), F.lit(0)).alias("null_id_rows"),
+    ).select(F.coalesce("input_rows", F.lit(0)).cast("bigint").alias("input_rows"), "kept_rows",
+             (F.coalesce("input_rows", F.lit(0)) - F.col("kept_rows")).cast("bigint").alias("dropped_rows"),
+             F.col("null_id_rows").cast("bigint"))
+
+
 def deduplicate_claims(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row per claim id (corrected re-sends resolved); logs how many rows were dropped.
 
