@@ -10,6 +10,10 @@ the newest committed version. A run that fails half-way therefore leaves nothing
 visible, a rerun never overwrites a directory that a reader may be scanning, and two
 runs over the same inputs publish identical rows. Old versions are kept; removing them
 is left to the operator's retention policy.
+
+Each commit row also records the table's schema, its partition columns and its bucketing,
+so readers skip schema inference, keep the written column types and order, and see
+bucketed tables as bucketed (through a session-catalog table defined over the files).
 """
 
 from __future__ import annotations
