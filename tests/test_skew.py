@@ -126,3 +126,28 @@ def test_components_of_a_long_chain_and_a_hot_value(spark):
         for n in seen:
             want[n] = min(seen)
     assert got == want
+
+
+def test_diagnosis_statistics_with_a_hot_code(spark):
+    import datetime as dt
+
+    from vitalake.plans.gold import diagnosis_dimension
+
+    # Made-up occurrences: code J06.9 holds a third of all claims.
+    members = spark.createDataFrame([(m, 5000 + m, 40 + m % 50, None) for m in range(1, 300)],
+                                    "member_id bigint, certificate_number bigint, age bigint, birth_date date")
+    claims = spark.createDataFrame(
+        [("J06.9" if i % 3 == 0 else f"A{i % 40:02d}", 5000 + 1 + i % 320, BASE + dt.timedelta(days=i % 900))
+         for i in range(6000)], "cie10_code string, certificate_number bigint, occurrence_date date")
+    catalog = spark.createDataFrame([("J06.9", "RESFRIADO")] + [(f"A{i:02d}", f"N{i}") for i in range(40)],
+                                    "cie10_code string, diagnosis_name string")
+    got = diagnosis_dimension(catalog, claims, None, members, dt.datetime(2025, 10, 1))
+    occ = claims.join(members, "certificate_number", "left")
+    want = occ.groupBy("cie10_code").agg(
+        F.count_distinct("member_id").alias("total_patients"), F.count("member_id").alias("total_occurrences"),
+        F.min("age").alias("min_age_at_diagnosis"), F.max("age").alias("max_age_at_diagnosis"),
+        F.min("occurrence_date").alias("first_occurrence_date"), F.max("occurrence_date").alias("last_occurrence_date"))
+    cols = ["cie10_code", "total_patients", "total_occurrences", "min_age_at_diagnosis", "max_age_at_diagnosis",
+            "first_occurrence_date", "last_occurrence_date"]
+    assert got.select(*cols).exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got.select(*cols)).count() == 0
