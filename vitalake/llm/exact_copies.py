@@ -25,8 +25,12 @@ from vitalake.llm.texts import chunks, read_table
 from vitalake.sources.warehouse import run_folder, stored
 from vitalake.streaming.common import changelog_writer, latest_from_changelog, run_to_end
 
-STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+#: State on disk; without preallocation a store of a few rows doesn't hold megabytes.
+STATE_STORE = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+}
 LOCATOR = "file string, place bigint"
 
 
@@ -69,13 +73,15 @@ def stream_digests(spark: SparkSession, arrivals_path: str, schema: str) -> Data
     arrivals = spark.readStream.schema(schema).parquet(arrivals_path)
     seen = arrivals.groupBy("digest").agg(
         F.count("*").alias("members"), F.max(F.struct("doc_id", "file", "place")).alias("keep"))
-    before = spark.conf.get(STATE_STORE)
-    spark.conf.set(STATE_STORE, ROCKSDB)
+    before = {key: spark.conf.get(key, None) for key in STATE_STORE}
+    for key, value in STATE_STORE.items():
+        spark.conf.set(key, value)
     try:
         run_to_end(seen.writeStream.outputMode("update").foreachBatch(changelog_writer(f"{folder}/changes"))
                    .option("checkpointLocation", f"{folder}/checkpoint").trigger(availableNow=True).start())
     finally:
-        spark.conf.set(STATE_STORE, before)
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
     return latest_from_changelog(
         spark, f"{folder}/changes",
         f"digest binary, members bigint, keep struct<doc_id: bigint, {LOCATOR.replace(' ', ': ', 1)}>", ["digest"])
