@@ -9,7 +9,8 @@ from collections import Counter
 
 import duckdb
 
-RAW_TABLES = ["certificates", "terms", "consultations", "claims", "pathologies", "model_replies", "coded_notes"]
+RAW_TABLES = ["certificates", "terms", "consultations", "claims", "pathologies", "model_replies", "coded_notes",
+              "claims_manifest"]
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

@@ -233,3 +233,23 @@ def test_spells_chain_touching_and_overlapping_terms(spark):
     gaps = coverage.gaps(coverage.spells(terms)).collect()
     assert [(r.member_id, str(r.gap_start), str(r.gap_end), r.gap_days) for r in gaps] == [
         (1, "2022-01-01", "2023-01-01", 365)]
+
+
+def test_text_behind_a_complete_reply_is_a_failure(spark):
+    from vitalake.functions.replies import with_json_object
+
+    bodies = ['{"a": 1}', '{"a": 1}][{"a":1}', '{"a": 1}},{"b":{}}', '{"a": 1}, {"b": 2}', '{"a": 1} {"b": 2}']
+    rows = spark.createDataFrame([(b,) for b in bodies], "body string")
+    got = {r.body: r.o for r in with_json_object(rows, "body", "o").collect()}
+    assert got == {bodies[0]: {"a": "1"}, **{b: None for b in bodies[1:]}}
+
+
+def test_keys_do_not_depend_on_exchange_reuse(spark, sf001):
+    from vitalake.plans.gold import dim_diagnoses
+
+    spark.conf.set("spark.sql.exchange.reuse", "false")
+    try:
+        keys = [r.diagnosis_key for r in dim_diagnoses(spark, sf001).select("diagnosis_key").collect()]
+    finally:
+        spark.conf.unset("spark.sql.exchange.reuse")
+    assert sorted(keys) == list(range(1, len(keys) + 1))

@@ -6,7 +6,7 @@ import pytest
 
 from tests.compare import assert_same
 from vitalake.plans import (
-    bronze, claims, coverage, gold, inference, members, quality, reference_sql as R, refresh, silver, timeline, visits,
+    bronze, claims, costs, coverage, gold, inference, members, quality, reference_sql as R, refresh, silver, timeline, visits,
 )
 from vitalake.streaming import jobs as streaming
 
@@ -79,6 +79,9 @@ CASES = [
     (streaming.stream_daily_consultations, R.STREAM_DAILY_CONSULTATIONS),
     (coverage.claim_coverage_context, R.CLAIM_COVERAGE_CONTEXT),
     (claims.provider_paid_trend, R.PROVIDER_PAID_TREND),
+    (bronze.claims_ingest_reconciliation, R.CLAIMS_INGEST_RECONCILIATION),
+    (costs.provider_cost_outliers, R.PROVIDER_COST_OUTLIERS),
+    (costs.member_cost_concentration, R.MEMBER_COST_CONCENTRATION),
 ]
 
 

@@ -27,6 +27,12 @@ def test_semicolon_seed_keeps_quoted_note_with_separator_quotes_and_newline(spar
     assert rows[1].closure == '{"motivo": "dolor; fiebre"\nPLAN: reposo}'
 
 
+def test_comma_seed_keeps_quotes_separators_and_newlines(spark):
+    path = _write('code,name\nA00,"DOLOR ""AGUDO"", LEVE"\nA01,"two\nlines"\n')
+    rows = read_seed(spark, path).orderBy("code").collect()
+    assert [r.name for r in rows] == ['DOLOR "AGUDO", LEVE', "two\nlines"]
+
+
 def test_comma_seed_infers_types(spark):
     path = _write("id,edad,fecha_nacimiento\n1,70,1955-01-01\n2,,1960-02-03\n")
     df = read_seed(spark, path)

@@ -102,3 +102,33 @@ def test_note_stream_calls_the_model_once_per_visit_across_restarts(spark, sf001
     assert calls.select("consulta_id").distinct().count() == noted
     view = jobs.note_extraction_view(spark, out)
     assert view.count() == noted and view.where("extracted_cie10 = 'J11'").count() == noted
+
+
+@pytest.fixture(scope="module")
+def folders(spark, sf001):
+    """A landing folder where each raw table is itself a folder of files."""
+    folder = tempfile.mkdtemp(prefix="run-folders-", dir="/tmp")
+    for name in ("claims", "consultations", "model_replies"):
+        spark.read.parquet(f"{sf001}/{name}.parquet").repartition(3).write.parquet(f"{folder}/{name}.parquet")
+    return folder
+
+
+def test_tables_stored_as_folders_are_read_whole(spark, sf001, folders):
+    assert jobs.stream_claims_bronze(spark, folders).count() == spark.read.parquet(f"{sf001}/claims.parquet").count()
+    assert_same(jobs.stream_daily_consultations(spark, folders), DAILY_SQL, sf001)
+    assert_same(jobs.stream_note_extraction(spark, folders), R.STREAM_NOTE_EXTRACTION, sf001)
+    assert jobs.stream_quality_counters(spark, folders).count() > 0
+
+
+def test_a_future_visit_drops_no_later_rows(spark, sf001):
+    folder = tempfile.mkdtemp(prefix="run-future-", dir="/tmp")
+    visits = spark.read.parquet(f"{sf001}/consultations.parquet")
+    one = visits.where("fecha_consulta = '2025-01-10'").limit(1)
+    one.selectExpr("id", "certificate_number", "'2034-01-01' as fecha_consulta", "recorded_at", *[
+        c for c in visits.columns if c not in ("id", "certificate_number", "fecha_consulta", "recorded_at")]).select(
+        *visits.columns).write.parquet(f"{folder}/consultations-1.parquet")
+    out = tempfile.mkdtemp(prefix="run-stream-", dir="/tmp")
+    assert jobs.stream_daily_consultations(spark, folder, out).count() == 1
+    visits.where("fecha_consulta = '2025-01-20'").limit(5).write.parquet(f"{folder}/consultations-2.parquet")
+    after = jobs.stream_daily_consultations(spark, folder, out).agg({"visits": "sum"}).first()[0]
+    assert after >= 5

@@ -16,6 +16,7 @@ NO_REPLY_NOTE = "no reply from the model"
 UNPARSEABLE_NOTE = "reply is not a single JSON object"
 
 _STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_END = "_end_of_reply"
 _JSON_FENCE = "```json"
 _FENCE = "```"
 
@@ -45,18 +46,6 @@ def reply_body(reply: Column) -> Column:
     return strip_whitespace(body)
 
 
-def parse_object(body: Column) -> Column:
-    """``map<string,string>`` of a body that is exactly one JSON object, else null.
-
-    Wrapping the body in brackets makes the parser consume all of it, so trailing text,
-    a second object, an array or a bare string all fail. Give it a column reference (not
-    an expression) when the result is used more than once, so the body is built once.
-    """
-    wrapped = F.from_json(F.concat(F.lit("["), body, F.lit("]")), "array<map<string,string>>", _STRICT_JSON)
-    is_object = body.startswith("{") & body.endswith("}") & (F.size(wrapped) == 1)
-    return F.when(is_object, wrapped[0])
-
-
 def whole_number(text: Column) -> Column:
     """Integer value of a JSON number or numeric text without a fraction ('85', '85.0'); else null."""
     return F.when(text.rlike(r"^-?[0-9]+(\.0+)?$"), text.try_cast("decimal(20,1)").try_cast("int"))
@@ -64,12 +53,17 @@ def whole_number(text: Column) -> Column:
 
 def with_json_object(df: DataFrame, text: str, out: str) -> DataFrame:
     """Add ``out``: the ``map<string,string>`` of column ``text`` when it is exactly one JSON
-    object, else null. Parsing happens once per row, in its own projection."""
-    staged = df.withColumn("_jo_arr", F.from_json(
-        F.concat(F.lit("["), F.col(text), F.lit("]")), "array<map<string,string>>", _STRICT_JSON))
-    body = F.col(text)
-    return staged.withColumn(out, F.when(
-        body.startswith("{") & body.endswith("}") & (F.size("_jo_arr") == 1), F.col("_jo_arr")[0])).drop("_jo_arr")
+    object, else null. Parsing happens once per row, in its own projection.
+
+    The text is parsed as the first element of an array whose second and last element is a
+    marker. The parser stops at the end of the first complete value, so only a text that is one
+    object from end to end lets it reach the marker.
+    """
+    marked = F.concat(F.lit("["), F.col(text), F.lit(f', {{"{_END}": "1"}}]'))
+    staged = df.withColumn("_jo_arr", F.from_json(marked, "array<map<string,string>>", _STRICT_JSON))
+    body, parsed = F.col(text), F.col("_jo_arr")
+    whole = body.startswith("{") & body.endswith("}") & (F.size(parsed) == 2) & F.get(parsed, F.lit(1))[_END].isNotNull()
+    return staged.withColumn(out, F.when(whole, F.get(parsed, F.lit(0)))).drop("_jo_arr")
 
 
 RESULT_FIELDS = ["extracted_diagnosis", "extracted_cie10", "confidence_score", "extraction_reasoning"]

@@ -17,15 +17,16 @@ from pyspark.sql import functions as F
 from vitalake.sources.warehouse import reliable_checkpoint
 
 
-def min_label_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 100) -> DataFrame:
+def min_label_components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     """(node, component): component is the smallest node id connected to the node.
 
     ``nodes`` has a column ``node``; ``links`` has ``node`` and ``value`` (non-null).
     """
     labels = nodes.select("node").distinct().withColumn("label", F.col("node"))
-    links = links.select("node", "value").distinct()
+    links = reliable_checkpoint(links.select("node", "value").distinct())
     labels = reliable_checkpoint(labels)
-    for _ in range(max_rounds):
+    changed = True
+    while changed:
         value_label = links.join(labels, "node").groupBy("value").agg(F.min("label").alias("vlabel"))
         offered = links.join(value_label, "value").groupBy("node").agg(F.min("vlabel").alias("offer"))
         stepped = labels.join(offered, "node", "left").select(
@@ -37,8 +38,4 @@ def min_label_components(nodes: DataFrame, links: DataFrame, max_rounds: int = 1
         updated = reliable_checkpoint(updated)
         changed = updated.where("_changed").take(1)
         labels = updated.drop("_changed")
-        if not changed:
-            break
-    else:
-        raise RuntimeError(f"components did not converge in {max_rounds} rounds")
     return labels.withColumnRenamed("label", "component")

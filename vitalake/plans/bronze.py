@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalake.operators.lineage import stamp_lineage
 from vitalake.plans.params import resolve_run_ts
-from vitalake.sources.raw import read_raw
+from vitalake.sources.raw import raw_path, read_raw
 from vitalake.sources.schemas import BRONZE_SOURCES
 from vitalake.sources.warehouse import Warehouse, new_run_id
 
@@ -19,6 +19,10 @@ log = logging.getLogger(__name__)
 LAYER = "bronze"
 
 
+class MissingKeyError(RuntimeError):
+    """A raw input has rows without a key; the load publishes nothing."""
+
+
 class EmptyInputError(RuntimeError):
     """A raw input has no rows; the load publishes nothing."""
 
@@ -45,14 +49,23 @@ def ingest(
     warehouse: Warehouse | None = None,
     run_ts: dt.datetime | None = None,
 ) -> DataFrame:
-    """Load one raw table into bronze, report its first-column health, return the stored table."""
+    """Load one raw table into bronze and return the stored table.
+
+    The first column is the table's key: the table is published only if it is never null.
+    Repeated keys are logged, since extracts repeat rows.
+    """
     wh = warehouse or Warehouse.scratch(spark)
-    wh.publish(LAYER, {name: bronze_table(spark, source_dir, name, resolve_run_ts(run_ts))})
-    stored = wh.read(LAYER, name)
+    run_id = new_run_id()
+    wh.write(LAYER, name, bronze_table(spark, source_dir, name, resolve_run_ts(run_ts)), run_id)
+    stored = wh.read_version(LAYER, run_id, name)
     report = first_column_report(stored).first()
-    log.info("bronze %s: %s null and %s repeated values in %s", name, report.null_rows,
-             report.repeated_values, stored.columns[0])
-    return stored
+    key = stored.columns[0]
+    if report.null_rows:
+        raise MissingKeyError(f"{report.null_rows} rows of {name} have no {key}; nothing was published")
+    if report.repeated_values:
+        log.warning("bronze %s: %s repeated values in %s", name, report.repeated_values, key)
+    wh.commit(LAYER, run_id, [name])
+    return wh.read(LAYER, name)
 
 
 def ingest_certificates(spark, source_dir, warehouse=None, run_ts=None) -> DataFrame:
@@ -107,3 +120,20 @@ def load_bronze(
         "row_count",
         F.lit(ts).cast("timestamp").alias("ingested_at"),
     )
+
+
+def reconcile_deliveries(claims: DataFrame, manifest: DataFrame) -> DataFrame:
+    """Per accounting month: announced files and rows against the rows received."""
+    announced = manifest.groupBy("accounting_month").agg(
+        F.count(F.lit(1)).alias("files"), F.sum("row_count").alias("announced_rows"))
+    received = claims.groupBy(F.col("CVE_MES").alias("accounting_month")).agg(F.count(F.lit(1)).alias("received_rows"))
+    counts = announced.join(received, "accounting_month", "full").na.fill(0, ["files", "announced_rows", "received_rows"])
+    missing = F.col("announced_rows") - F.col("received_rows")
+    return counts.select("accounting_month", "files", "announced_rows", "received_rows", missing.alias("missing_rows"),
+                         ((F.col("files") > 0) & (missing == 0)).alias("is_complete"))
+
+
+def claims_ingest_reconciliation(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Load the claims into bronze and compare the stored rows with what the sender announced."""
+    return reconcile_deliveries(ingest_claims(spark, source_dir, warehouse),
+                                spark.read.parquet(raw_path(source_dir, "claims_manifest")))

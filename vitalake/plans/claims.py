@@ -41,8 +41,7 @@ WINNER_PREFERENCE = [
 
 
 def _pick_winners(versions: DataFrame) -> DataFrame:
-    return latest_by_key(versions.where(F.col("claim_id").isNotNull()), ["claim_id"],
-                         [F.col(c) for c in WINNER_PREFERENCE])
+    return latest_by_key(versions.where(F.col("claim_id").isNotNull()), ["claim_id"], WINNER_PREFERENCE)
 
 
 def claim_winners(claims: DataFrame) -> DataFrame:

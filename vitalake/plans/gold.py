@@ -90,8 +90,9 @@ def interaction_order() -> list:
         F.col("interaction_type").asc(), F.col("member_id").asc_nulls_last(),
     ]
     rest = ["certificate_number", "specialty", "doctor_id", "cie10_code", "claim_id",
-            "closure_json", "_ingested_at"]
-    return lead + [F.col(c).asc_nulls_last() for c in rest]
+            "_ingested_at"]
+    # Notes are long, and samples of the order travel to the driver: their hash is enough.
+    return lead + [F.col(c).asc_nulls_last() for c in rest] + [F.xxhash64("closure_json").asc()]
 
 
 def clinical_interactions(visits: DataFrame, claims: DataFrame, terms: DataFrame, members: DataFrame) -> DataFrame:
@@ -161,7 +162,7 @@ def diagnosis_dimension(
         catalog.where(F.col("cie10_code").isNotNull()).select("cie10_code", "diagnosis_name").distinct()
     )
     keyed = sequence_key(entries, [F.col("cie10_code").asc(), F.col("diagnosis_name").asc_nulls_last()],
-                         "diagnosis_key", checkpoint=False)
+                         "diagnosis_key")
     mean = F.when(
         F.col("age_n") > 0,
         F.round(F.col("age_sum").cast("decimal(38,0)") / F.col("age_n").cast("decimal(20,0)"), 1),

@@ -174,16 +174,18 @@ def _call_partition(client_factory: ClientFactory, retries: int, backoff_s: floa
 def call_model(
     prompts: DataFrame,
     client_factory: ClientFactory,
-    concurrency: int,
+    concurrency: int | None,
     retries: int = 0,
     backoff_s: float = 1.0,
 ) -> DataFrame:
     """Ask the model once per prompt; a failed call becomes a row with its error.
 
     ``client_factory()`` runs once per partition on the executors and must return an object
-    with ``complete(prompt) -> str``. ``concurrency`` partitions bound the parallel calls.
+    with ``complete(prompt) -> str``. ``concurrency`` partitions bound the parallel calls;
+    None keeps the partitions of ``prompts``.
     """
-    return prompts.select("consulta_id", "prompt").repartition(concurrency).mapInPandas(
+    asked = prompts.select("consulta_id", "prompt")
+    return (asked.repartition(concurrency) if concurrency else asked).mapInPandas(
         _call_partition(client_factory, retries, backoff_s), MODEL_REPLIES
     )
 
@@ -269,9 +271,16 @@ def code_notes_with_model(
     retries: int = 0,
     replies_folder: str | None = None,
 ) -> DataFrame:
-    """Call the caller's model once per visit note and store its replies (read back)."""
-    prompts = build_prompts(spark, source_dir)
-    return store_replies(spark, call_model(prompts, client_factory, concurrency, retries), replies_folder)
+    """Call the caller's model once per visit with a note and store its replies (read back).
+
+    Repeated visit rows are called once, and the notes are dealt to the calling tasks before
+    the long shared context is added to each.
+    """
+    from vitalake.plans.visits import distinct_visits
+
+    visits = distinct_visits(silver_frame(spark, source_dir, "consultations")).where(F.col("closure_json").isNotNull())
+    prompts = prompts_frame(visits.repartition(concurrency), context_text(silver_frame(spark, source_dir, "diagnoses")))
+    return store_replies(spark, call_model(prompts, client_factory, None, retries), replies_folder)
 
 
 def first_pass_cutoff(replies: DataFrame) -> dt.datetime:

@@ -202,8 +202,23 @@ def quality_report(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
 def enforce_quality_policy(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                            as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Severities applied to the layer checks: one verdict row per layer."""
-    return policy_verdicts(quality_report(spark, source_dir, warehouse, as_of, run_ts))
+    """Build all layers aside, publish only what the policy allows, and return one verdict per layer.
+
+    A bronze failure keeps silver and gold out of ``warehouse``; a gold failure keeps gold out.
+    """
+    from vitalake.plans.refresh import refresh
+
+    aside = Warehouse.scratch(spark, "unchecked-layers")
+    verdicts = policy_verdicts(refresh(spark, source_dir, aside, as_of, run_ts)).collect()
+    failed = {row.layer for row in verdicts if row.verdict == "fail"}
+    target = warehouse or Warehouse.scratch(spark)
+    for layer in ("bronze", "silver", "gold"):
+        if layer == "gold" and layer in failed:
+            break
+        target.publish(layer, {name: aside.read(layer, name) for name in aside.current_versions(layer)})
+        if layer == "bronze" and layer in failed:
+            break
+    return spark.createDataFrame(verdicts, "layer string, failed_checks bigint, severity string, verdict string")
 
 
 # ---- join coverage and reconciliation -------------------------------------------------------

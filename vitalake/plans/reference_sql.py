@@ -740,3 +740,36 @@ SELECT provider_classification, accounting_month, claims, paid,
        CAST(paid - prev AS DECIMAL(18,2)) AS paid_change
 FROM w
 """
+
+CLAIMS_INGEST_RECONCILIATION = """
+SELECT coalesce(m.accounting_month, c.accounting_month) AS accounting_month, coalesce(files, 0) AS files,
+       CAST(coalesce(announced, 0) AS BIGINT) AS announced_rows, coalesce(received, 0) AS received_rows,
+       CAST(coalesce(announced, 0) - coalesce(received, 0) AS BIGINT) AS missing_rows,
+       coalesce(files, 0) > 0 AND coalesce(announced, 0) = coalesce(received, 0) AS is_complete
+FROM (SELECT accounting_month, count(*) AS files, sum(row_count) AS announced FROM claims_manifest GROUP BY 1) m
+FULL JOIN (SELECT CVE_MES AS accounting_month, count(*) AS received FROM claims GROUP BY 1) c
+  ON m.accounting_month = c.accounting_month
+"""
+
+PROVIDER_COST_OUTLIERS = f"""
+WITH p AS (SELECT provider_classification, accounting_month, claim_id, {amount('PAGOS')} AS paid
+           FROM ({CLAIM_WINNERS}) WHERE {amount('PAGOS')} > 0),
+t AS (SELECT provider_classification, median(CAST(paid AS DOUBLE)) AS typical_paid FROM p GROUP BY 1),
+m AS (SELECT provider_classification, accounting_month, CAST(sum(paid) AS DECIMAL(18,2)) AS month_paid FROM p GROUP BY 1, 2)
+SELECT provider_classification, accounting_month, claim_id, paid, typical_paid,
+       CAST(paid AS DOUBLE) / typical_paid AS times_typical, month_paid
+FROM p JOIN t USING (provider_classification) JOIN m USING (provider_classification, accounting_month)
+WHERE paid > 10 * CAST(typical_paid AS DECIMAL(21,3))
+"""
+
+MEMBER_COST_CONCENTRATION = f"""
+WITH c AS (SELECT year(occurrence_date) AS year, certificate_number, sum({amount('PAGOS')}) AS cost FROM ({CLAIM_WINNERS})
+           WHERE occurrence_date IS NOT NULL AND {amount('PAGOS')} IS NOT NULL
+             AND certificate_number IN (SELECT numero_certificado FROM certificates) GROUP BY 1, 2),
+r AS (SELECT *, row_number() OVER (PARTITION BY year ORDER BY cost DESC) AS place,
+             count(*) OVER (PARTITION BY year) AS n, sum(cost) OVER (PARTITION BY year) AS total FROM c)
+SELECT CAST(year AS INTEGER) AS year, top_percent, count(*) AS members, CAST(min(cost) AS DECIMAL(18,2)) AS min_cost,
+       CAST(sum(cost) AS DECIMAL(18,2)) AS paid,
+       CASE WHEN any_value(total) <> 0 THEN CAST(sum(cost) AS DOUBLE) / CAST(any_value(total) AS DOUBLE) END AS paid_share
+FROM r, (VALUES (1), (5), (10), (20)) v(top_percent) WHERE place <= (n * top_percent + 99) // 100 GROUP BY year, top_percent
+"""

@@ -50,7 +50,9 @@ def _silver_sources(spark, source_dir):
 
 def patient_journey(spark: SparkSession, source_dir: str) -> DataFrame:
     """Ordered, linked event history per member."""
-    return journey(clinical_interactions(*_silver_sources(spark, source_dir)))
+    visits, *others = _silver_sources(spark, source_dir)
+    without_notes = visits.withColumn("closure_json", F.lit(None).cast("string"))
+    return journey(clinical_interactions(without_notes, *others))
 
 
 def seasonal_counts(events: DataFrame) -> DataFrame:

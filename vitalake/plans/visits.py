@@ -72,7 +72,8 @@ def conversion(visits: DataFrame, members: DataFrame, winners: DataFrame, window
 
     Visits and claims meet in one sorted stream per member and ``window_days + 1``-day
     bucket (claims are also offered to the previous bucket), and each visit looks ahead to
-    the next claim on or after its date. No visit is paired with all of a member's claims.
+    the next claim on or after its date, which is the last claim met when the stream runs
+    backwards. No visit is paired with all of a member's claims.
     """
     width = window_days + 1
     epoch = F.lit("1970-01-01").cast("date")
@@ -81,22 +82,22 @@ def conversion(visits: DataFrame, members: DataFrame, winners: DataFrame, window
         "member_id", F.col("occurrence_date").alias("d"))
     claims = claims.withColumn("_b", F.floor(F.datediff("d", epoch) / width))
     claim_rows = claims.unionByName(claims.withColumn("_b", F.col("_b") - 1)).select(
-        "member_id", "_b", "d", F.lit(1).alias("_kind"), F.lit(None).cast("bigint").alias("consulta_id"),
+        "member_id", "_b", "d", F.lit(1).alias("_kind"), F.lit(None).cast("string").alias("specialty"),
         F.col("d").alias("_claim_d"))
     v = visits.select("consulta_id", "member_id", F.col("consultation_date").alias("d"),
                       F.upper(F.trim("specialty")).alias("specialty"))
     visit_rows = v.where(F.col("member_id").isNotNull() & F.col("d").isNotNull()).select(
         "member_id", F.floor(F.datediff("d", epoch) / width).alias("_b"), "d", F.lit(0).alias("_kind"),
-        "consulta_id", F.lit(None).cast("date").alias("_claim_d"))
-    w = Window.partitionBy("member_id", "_b").orderBy("d", "_kind").rowsBetween(0, Window.unboundedFollowing)
-    nxt = F.first("_claim_d", ignorenulls=True).over(w)
-    looked = visit_rows.unionByName(claim_rows).select("consulta_id", "_kind", "d", nxt.alias("_next")).where(
+        "specialty", F.lit(None).cast("date").alias("_claim_d"))
+    w = Window.partitionBy("member_id", "_b").orderBy(F.desc("d"), F.desc("_kind")).rowsBetween(
+        Window.unboundedPreceding, 0)
+    nxt = F.last("_claim_d", ignorenulls=True).over(w)
+    looked = visit_rows.unionByName(claim_rows).select("specialty", "_kind", "d", nxt.alias("_next")).where(
         F.col("_kind") == 0)
-    converted = looked.where(F.datediff("_next", "d") <= window_days).select("consulta_id").distinct().withColumn(
-        "_conv", F.lit(True))
-    return v.join(converted, "consulta_id", "left").groupBy("specialty").agg(
-        F.count_distinct("consulta_id").alias("visits"),
-        F.count_distinct(F.when(F.col("_conv"), F.col("consulta_id"))).alias("converted")).withColumn(
+    followed = F.coalesce(F.datediff("_next", "d") <= window_days, F.lit(False)).cast("bigint")
+    undated = v.where(F.col("member_id").isNull() | F.col("d").isNull()).select("specialty", F.lit(0).cast("bigint").alias("_conv"))
+    return looked.select("specialty", followed.alias("_conv")).unionByName(undated).groupBy("specialty").agg(
+        F.count(F.lit(1)).alias("visits"), F.sum("_conv").alias("converted")).withColumn(
         "rate", F.col("converted") / F.col("visits"))
 
 

@@ -25,16 +25,13 @@ def read_seed(
 ) -> DataFrame:
     """Load a delimited seed file with a header.
 
-    Without a schema the column types are inferred (the comma seeds of members and terms).
-    With ``sep=';'`` quoted fields may hold the separator, doubled quotes and newlines
-    (the visit notes), so quoting and multi-line parsing are switched on. With a schema,
-    values that do not fit fail the read instead of turning into nulls. Leading and
-    trailing blanks are kept as delivered.
+    Quoted fields may hold the separator, doubled quotes and newlines. Without a schema the
+    column types are inferred; with one, values that do not fit fail the read instead of
+    turning into nulls. Leading and trailing blanks are kept as delivered.
     """
     reader = (spark.read.option("header", True).option("sep", sep)
+              .option("quote", '"').option("escape", '"').option("multiLine", True)
               .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False))
-    if sep != ",":
-        reader = reader.option("quote", '"').option("escape", '"').option("multiLine", True)
     if schema is None:
         return reader.option("inferSchema", True).csv(path)
     return reader.schema(schema).option("mode", "FAILFAST").option("enforceSchema", False).csv(path)

@@ -42,7 +42,8 @@ def scratch_root(spark: SparkSession) -> str:
     """Shared folder for job scratch data and checkpoints.
 
     Uses the cluster's ``spark.checkpoint.dir``, else the context's checkpoint folder,
-    else a folder beneath the SQL warehouse directory (shared storage on a cluster).
+    else a folder beneath the SQL warehouse directory. On a cluster that folder must be
+    shared: a local one is refused, since every executor would write to its own disk.
     """
     conf = spark.conf.get("spark.checkpoint.dir", None)
     if conf:
@@ -50,7 +51,10 @@ def scratch_root(spark: SparkSession) -> str:
     current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_vitalake_scratch"
+    root = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not spark.sparkContext.master.startswith("local") and root.startswith(("/", "file:")):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return root + "/_vitalake_scratch"
 
 
 def ensure_checkpoint_dir(spark: SparkSession) -> None:

@@ -12,12 +12,12 @@ from vitalake.sources.schemas import RAW_SCHEMAS
 
 
 def stream_raw(spark: SparkSession, landing_dir: str, name: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """A raw table as a stream: files named ``<name>.parquet`` or ``<name>-*.parquet``
-    in ``landing_dir``, read with the declared schema."""
-    reader = spark.readStream.schema(RAW_SCHEMAS[name]).option("pathGlobFilter", f"{{{name}.parquet,{name}-*.parquet}}")
+    """A raw table as a stream: files, or folders of files, named ``<name>.parquet`` or
+    ``<name>-*.parquet`` in ``landing_dir``, read with the declared schema."""
+    reader = spark.readStream.schema(RAW_SCHEMAS[name])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing_dir)
+    return reader.parquet(f"{landing_dir.rstrip('/')}/{name}{{.parquet,-*.parquet}}")
 
 
 def run_to_end(query: StreamingQuery) -> None:

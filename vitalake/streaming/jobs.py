@@ -44,7 +44,7 @@ def stream_claims_bronze(spark: SparkSession, landing_dir: str, output_dir: str
 # ---- daily distinct visits --------------------------------------------------------------------
 
 LATE_LIMIT_DAYS = 90
-DAILY_SCHEMA = "visit_date date, specialty string, visits bigint"
+DAILY_SCHEMA = "event_day date, visit_date date, specialty string, visits bigint"
 
 
 def start_daily_consultations(spark: SparkSession, landing_dir: str, out: str, available_now: bool = True,
@@ -53,9 +53,9 @@ def start_daily_consultations(spark: SparkSession, landing_dir: str, out: str, a
     90 days after the visit.
 
     Rows are expected in ``recorded_at`` order. Rows with no valid visit date, or recorded
-    more than 90 days after it, are dropped. The visit day (as a timestamp) carries a
-    90-day watermark, so the deduplication and count state of days older than the
-    watermark is dropped: state stays bounded by ~90 days of visits.
+    more than 90 days after it, are dropped. The earlier of the visit day and the day of
+    recording carries a 90-day watermark: state stays bounded by ~90 days of visits, and a
+    visit dated in the future by mistake cannot push the watermark past valid rows.
     """
     visits = stream_raw(spark, landing_dir, "consultations", max_files_per_trigger)
     day = F.try_to_date(F.col("fecha_consulta"), "yyyy-MM-dd")
@@ -64,11 +64,11 @@ def start_daily_consultations(spark: SparkSession, landing_dir: str, out: str, a
         F.col("visit_date").isNotNull()
         & (F.col("recorded_at") <= F.col("visit_date").cast("timestamp") + F.expr(f"INTERVAL {LATE_LIMIT_DAYS} DAYS")))
     counted = (
-        kept.withColumn("visit_ts", F.col("visit_date").cast("timestamp"))
-        .withWatermark("visit_ts", f"{LATE_LIMIT_DAYS} days")
-        .dropDuplicates(["id", "visit_ts"])
-        .groupBy("visit_ts", "specialty").agg(F.count(F.lit(1)).alias("visits"))
-        .select(F.to_date("visit_ts").alias("visit_date"), "specialty", "visits")
+        kept.withColumn("event_ts", F.least("visit_date", F.to_date("recorded_at")).cast("timestamp"))
+        .withWatermark("event_ts", f"{LATE_LIMIT_DAYS} days")
+        .dropDuplicates(["id", "event_ts"])
+        .groupBy("event_ts", "visit_date", "specialty").agg(F.count(F.lit(1)).alias("visits"))
+        .select(F.to_date("event_ts").alias("event_day"), "visit_date", "specialty", "visits")
     )
     writer = counted.writeStream.outputMode("update").option("checkpointLocation", f"{out}/_checkpoint").foreachBatch(
         changelog_writer(f"{out}/daily_changes"))
@@ -80,7 +80,8 @@ def stream_daily_consultations(spark: SparkSession, landing_dir: str, output_dir
     """Process arrived visit files, then return the current count per visit day and specialty."""
     out = output_dir or run_folder(spark, "stream-daily-visits")
     run_to_end(start_daily_consultations(spark, landing_dir, out))
-    return latest_from_changelog(spark, f"{out}/daily_changes", DAILY_SCHEMA, ["visit_date", "specialty"])
+    days = latest_from_changelog(spark, f"{out}/daily_changes", DAILY_SCHEMA, ["event_day", "visit_date", "specialty"])
+    return days.groupBy("visit_date", "specialty").agg(F.sum("visits").alias("visits"))
 
 
 # ---- quality counters -------------------------------------------------------------------------
