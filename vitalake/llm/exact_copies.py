@@ -25,11 +25,12 @@ from vitalake.llm.texts import chunks, read_table
 from vitalake.sources.warehouse import run_folder, stored
 from vitalake.streaming.common import changelog_writer, latest_from_changelog, run_to_end
 
-#: State on disk; without preallocation a store of a few rows doesn't hold megabytes.
+#: State on disk. An executor holds many stores at once: none should preallocate files or large buffers.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
+    "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
 }
 LOCATOR = "file string, place bigint"
 
