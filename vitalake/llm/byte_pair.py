@@ -57,7 +57,7 @@ def code_point_classes() -> np.ndarray:
     """Letter, number, space or symbol for every code point."""
     import regex
 
-    every = "".join(map(chr, range(0x110000)))
+    every = np.arange(0x110000, dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
     table = np.full(0x110000, SYMBOL, np.uint8)
     for pattern, kind in ((r"\p{L}+", LETTER), (r"\p{N}+", NUMBER), (r"\p{White_Space}+", SPACE)):
         for run in regex.finditer(pattern, every):
@@ -132,7 +132,7 @@ def piece_merger(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
 class PieceCache(dict):
     """Encoded pieces, made on first use and dropped all at once when ``limit`` are held."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 400_000):
+    def __init__(self, encode: Callable[[str], bytes], limit: int = 100_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
