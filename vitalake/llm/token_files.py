@@ -72,7 +72,8 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         tokenizer.encode_special_tokens = True
         width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         cache = PieceCache(
-            lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes())
+            lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes(),
+            limit=400_000)
         end = np.array([end_id], "<u4").tobytes()
         shard, before = TaskContext.get().partitionId(), 0
         for batch in chunks(batches):
