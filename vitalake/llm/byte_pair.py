@@ -28,6 +28,7 @@ from vitalake.llm.texts import chunks, read_table
 LETTER, NUMBER, SYMBOL, SHORT, LONG, BLANK, LAST_SPACE, SPACE, LIMIT = range(9)
 FRESH, IN_LETTERS, IN_NUMBERS, IN_SYMBOLS, AFTER_BLANK, IN_SPACE, ONE_MORE, TWO_MORE = range(8)
 SCHEMA = "doc_id bigint, ids binary, offsets binary"
+DECODED = "doc_id bigint, ids binary, body binary"
 
 
 def scanner() -> tuple[np.ndarray, np.ndarray]:
@@ -143,12 +144,52 @@ class PieceCache(dict):
         return made
 
 
+@functools.lru_cache(maxsize=1)
 def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and their ids from a file of base64 tokens and ranks."""
+    """Token bytes and their ids from a file of base64 tokens and ranks; a worker reads it once."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids, offsets) of batches with doc_id and text."""
+    ranks = read_ranks(ranks_path)
+    sizes = np.zeros(max(ranks.values()) + 1, np.uint32)
+    for token, rank in ranks.items():
+        sizes[rank] = len(token)
+    cache = PieceCache(piece_merger(ranks))
+    for batch in chunks(batches):
+        texts = [text or "" for text in batch.column("text").to_pylist()]
+        ids = [b"".join(map(cache.__getitem__, pieces)) for pieces in split_pieces(texts)]
+        offsets = []
+        for row in ids:
+            widths = sizes[np.frombuffer(row, "<u4")]
+            offsets.append((np.cumsum(widths, dtype=np.uint32) - widths).astype("<u4").tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())],
+            ["doc_id", "ids", "offsets"])
+
+
+def decode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+    """(doc_id, ids, body) of encoded batches."""
+    ranks = read_ranks(ranks_path)
+    tokens = sorted(ranks, key=ranks.get)
+    place = np.array([ranks[t] for t in tokens])
+    sizes, starts = np.zeros(place[-1] + 1, np.int64), np.zeros(place[-1] + 1, np.int64)
+    sizes[place] = [len(t) for t in tokens]
+    starts[place] = np.cumsum(sizes[place]) - sizes[place]
+    letters = np.frombuffer(b"".join(tokens), np.uint8)
+    for batch in chunks_of_ids(batches):
+        bodies = []
+        for ids, offsets in zip(batch.column("ids").to_pylist(), batch.column("offsets").to_pylist()):
+            ids = np.frombuffer(ids, "<u4")
+            shift = starts[ids] - np.frombuffer(offsets, "<u4")
+            source = np.repeat(shift, sizes[ids])
+            bodies.append(letters[source + np.arange(len(source))].tobytes())
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("ids"), pa.array(bodies, pa.binary())], ["doc_id", "ids", "body"])
+
+
 def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, ids, offsets): token ids and their byte offsets, as little-endian 32-bit integers.
 
@@ -156,48 +197,20 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     one: no tokens. Every row of the input gives one row, repeated and null ids included.
     Other columns are ignored.
     """
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(ranks_path)
-        sizes = np.zeros(max(ranks.values()) + 1, np.uint32)
-        for token, rank in ranks.items():
-            sizes[rank] = len(token)
-        cache = PieceCache(piece_merger(ranks))
-        for batch in chunks(batches):
-            texts = [text or "" for text in batch.column("text").to_pylist()]
-            ids = [b"".join(map(cache.__getitem__, pieces)) for pieces in split_pieces(texts)]
-            offsets = []
-            for row in ids:
-                widths = sizes[np.frombuffer(row, "<u4")]
-                offsets.append((np.cumsum(widths, dtype=np.uint32) - widths).astype("<u4").tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())],
-                ["doc_id", "ids", "offsets"])
-
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(encode, SCHEMA)
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        lambda batches: encode_batches(batches, ranks_path), SCHEMA)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, ids, body): the decoded bytes of each encoded document."""
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ranks = read_ranks(ranks_path)
-        tokens = sorted(ranks, key=ranks.get)
-        place = np.array([ranks[t] for t in tokens])
-        sizes, starts = np.zeros(place[-1] + 1, np.int64), np.zeros(place[-1] + 1, np.int64)
-        sizes[place] = [len(t) for t in tokens]
-        starts[place] = np.cumsum(sizes[place]) - sizes[place]
-        letters = np.frombuffer(b"".join(tokens), np.uint8)
-        for batch in chunks_of_ids(batches):
-            bodies = []
-            for ids, offsets in zip(batch.column("ids").to_pylist(), batch.column("offsets").to_pylist()):
-                ids = np.frombuffer(ids, "<u4")
-                shift = starts[ids] - np.frombuffer(offsets, "<u4")
-                source = np.repeat(shift, sizes[ids])
-                bodies.append(letters[source + np.arange(len(source))].tobytes())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("ids"), pa.array(bodies, pa.binary())],
-                ["doc_id", "ids", "body"])
-
-    return encoded.select("doc_id", "ids", "offsets").mapInArrow(decode, "doc_id bigint, ids binary, body binary")
+    return encoded.select("doc_id", "ids", "offsets").mapInArrow(
+        lambda batches: decode_batches(batches, ranks_path), DECODED)
+
+
+def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
+    """(doc_id, ids, body): documents encoded and decoded again in one pass, by one worker per task."""
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
+        lambda batches: decode_batches(encode_batches(batches, ranks_path), ranks_path), DECODED)
 
 
 def chunks_of_ids(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:
@@ -214,14 +227,14 @@ def rank_file(tokenizer_dir: str | None) -> str:
 def tokenized(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """(doc_id, ids, text) per document, ``text`` being decoded from the ids."""
     path = rank_file(tokenizer_dir)
-    return decode_documents(encode_documents(docs, path), path).select(
+    return round_trip(docs, path).select(
         "doc_id", "ids", F.col("body").cast("string").alias("text"))
 
 
 def round_trip_digests(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Token counts, and digests of the ids and of the decoded bytes, per document."""
     path = rank_file(tokenizer_dir)
-    return decode_documents(encode_documents(docs, path), path).select(
+    return round_trip(docs, path).select(
         "doc_id", (F.octet_length("ids") / 4).cast("bigint").alias("n_tokens"),
         F.sha2("ids", 256).alias("ids_sha256"), F.sha2("body", 256).alias("decoded_sha256"))
 

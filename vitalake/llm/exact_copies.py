@@ -25,12 +25,15 @@ from vitalake.llm.texts import chunks, read_table
 from vitalake.sources.warehouse import run_folder, stored
 from vitalake.streaming.common import changelog_writer, latest_from_changelog, run_to_end
 
-#: State on disk. An executor holds many stores at once: none should preallocate files or large buffers.
+#: State on disk. An executor holds many stores at once: none should preallocate files or large buffers,
+#: and all of them share one bounded cache.
 STATE_STORE = {
     "spark.sql.streaming.stateStore.providerClass":
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.allowFAllocate": "false",
     "spark.sql.streaming.stateStore.rocksdb.writeBufferSizeMB": "8",
+    "spark.sql.streaming.stateStore.rocksdb.boundedMemoryUsage": "true",
+    "spark.sql.streaming.stateStore.rocksdb.maxMemoryUsageMB": "256",
 }
 LOCATOR = "file string, place bigint"
 
