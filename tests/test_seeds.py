@@ -61,3 +61,25 @@ def test_visit_notes_round_trip_through_semicolon_seed(spark, sf0001):
     assert back.count() == visits.count()
     assert back.exceptAll(visits).count() == 0 and visits.exceptAll(back).count() == 0
     assert back.where(F.length("closure") > 10000).count() == visits.where(F.length("closure") > 10000).count()
+
+
+def test_bronze_from_delimited_files_equals_bronze_from_parquet(spark, sf0001):
+    from vitalake.plans.bronze import load_bronze
+    from vitalake.sources.raw import read_raw
+    from vitalake.sources.warehouse import Warehouse
+
+    folder = tempfile.mkdtemp(prefix="run-seed-", dir="/tmp")
+    separators = {"certificates": ",", "terms": ",", "consultations": ";", "claims": ",", "pathologies": ","}
+    for name, sep in separators.items():
+        (read_raw(spark, sf0001, name).write.option("header", True).option("sep", sep).option("escape", '"')
+         .option("ignoreLeadingWhiteSpace", False).option("ignoreTrailingWhiteSpace", False)
+         .csv(f"{folder}/{name}.csv"))
+    warehouse = Warehouse.scratch(spark)
+    report = load_bronze(spark, folder, warehouse, separators=separators).collect()
+    assert {r.source_file for r in report} == {f"{name}.csv" for name in separators}
+    for name in separators:
+        # A delimited file has no empty text: an empty field is null.
+        raw = read_raw(spark, sf0001, name).replace("", None)
+        back = warehouse.read("bronze", name).select(*raw.columns)
+        assert back.count() == raw.count()
+        assert back.exceptAll(raw).isEmpty() and raw.exceptAll(back).isEmpty(), name

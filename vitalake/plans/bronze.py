@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from vitalake.operators.lineage import stamp_lineage
 from vitalake.plans.params import resolve_run_ts
-from vitalake.sources.raw import raw_path, read_raw
+from vitalake.sources.raw import raw_path, read_raw, read_raw_seed
 from vitalake.sources.schemas import BRONZE_SOURCES
 from vitalake.sources.warehouse import Warehouse, new_run_id
 
@@ -27,8 +27,14 @@ class EmptyInputError(RuntimeError):
     """A raw input has no rows; the load publishes nothing."""
 
 
-def bronze_table(spark: SparkSession, source_dir: str, name: str, run_ts: dt.datetime) -> DataFrame:
-    """Raw table read with its declared schema, every column kept, lineage added."""
+def bronze_table(spark: SparkSession, source_dir: str, name: str, run_ts: dt.datetime,
+                 separator: str | None = None) -> DataFrame:
+    """Raw table read with its declared schema, every column kept, lineage added.
+
+    With a ``separator`` the table is a delimited file instead of a Parquet table.
+    """
+    if separator:
+        return stamp_lineage(read_raw_seed(spark, source_dir, name, separator), f"{name}.csv", run_ts)
     return stamp_lineage(read_raw(spark, source_dir, name), f"{name}.parquet", run_ts)
 
 
@@ -98,17 +104,20 @@ def load_bronze(
     source_dir: str,
     warehouse: Warehouse | None = None,
     run_ts: dt.datetime | None = None,
+    separators: dict[str, str] | None = None,
 ) -> DataFrame:
     """Load the five inputs in one run with one timestamp; one row count per table.
 
     The five tables are written as one uncommitted run; only when every one has rows are
     they committed together, so a missing or empty input leaves no partly written layer.
+    ``separators`` names the inputs that arrive as delimited files, with their separators.
     """
+    separators = separators or {}
     wh = warehouse or Warehouse.scratch(spark)
     ts = resolve_run_ts(run_ts)
     run_id = new_run_id()
     for name in BRONZE_SOURCES:
-        wh.write(LAYER, name, bronze_table(spark, source_dir, name, ts), run_id)
+        wh.write(LAYER, name, bronze_table(spark, source_dir, name, ts, separators.get(name)), run_id)
     counts = wh.row_counts(LAYER, run_id, BRONZE_SOURCES)
     empty = [name for name in BRONZE_SOURCES if counts[name] == 0]
     if empty:
@@ -116,7 +125,7 @@ def load_bronze(
     commit = wh.commit(LAYER, run_id, BRONZE_SOURCES, counts)
     return commit.select(
         "table_name",
-        F.concat("table_name", F.lit(".parquet")).alias("source_file"),
+        F.concat("table_name", F.when(F.col("table_name").isin(*separators), ".csv").otherwise(".parquet")).alias("source_file"),
         "row_count",
         F.lit(ts).cast("timestamp").alias("ingested_at"),
     )

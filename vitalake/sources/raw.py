@@ -17,6 +17,11 @@ def read_raw(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
     return spark.read.schema(RAW_SCHEMAS[name]).parquet(raw_path(source_dir, name))
 
 
+def read_raw_seed(spark: SparkSession, source_dir: str, name: str, sep: str) -> DataFrame:
+    """The same table from its delimited file ``<name>.csv``, with the declared schema; empty fields are null."""
+    return read_seed(spark, f"{source_dir.rstrip('/')}/{name}.csv", RAW_SCHEMAS[name], sep)
+
+
 def read_seed(
     spark: SparkSession,
     path: str,
