@@ -33,7 +33,18 @@ def test_pieces_match_the_pattern(plain):
     rng = random.Random(3)
     texts = ["".join(rng.choices("a b'stre vlmd1é \n\t  ''!.;中٣ \x1c\x85", k=rng.randint(0, 60))) for _ in range(3000)]
     import regex
-    assert byte_pair.split_pieces(texts) == [regex.findall(PATTERN, t) for t in texts]
+    body, starts, limits = byte_pair.split_pieces(texts)
+    pieces = [body[a:b].decode() for a, b in zip(starts, [*starts[1:], len(body)])]
+    firsts = [0, *(limits[:-1] + 1)]
+    assert [pieces[a:b] for a, b in zip(firsts, limits)] == [regex.findall(PATTERN, t) for t in texts]
+
+
+def test_pieces_with_equal_hashes_stay_apart(monkeypatch):
+    monkeypatch.setattr(byte_pair.PrefixHash, "of", lambda self, start, stop: (stop - start) % 2)
+    data = np.frombuffer(b"ab" b"cd" b"ab" b"x" b"efgh" b"x", np.uint8)
+    starts = np.array([0, 2, 4, 6, 7, 11])
+    first, which = byte_pair.distinct_pieces(data, starts, np.append(starts[1:], len(data)))
+    assert first[which].tolist() == [0, 1, 0, 3, 4, 3]
 
 
 def test_round_trip_of_odd_rows(odd_docs, no_docs, plain):

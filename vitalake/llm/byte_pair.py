@@ -4,8 +4,8 @@ Texts are cut into pieces (words with their leading blank, numbers, runs of symb
 white space, English contractions) without a regular expression. Each code point has a
 class; each class is a transition function over eight scanner states. Functions compose
 associatively, so equal blocks of the text are composed side by side with numpy, the block
-results are chained, and a second pass marks where pieces start. The distinct pieces are
-merged once per task by the vocabulary's ranks and then looked up.
+results are chained, and a second pass marks where pieces start. Only distinct pieces
+are merged by the vocabulary's ranks; all others are copied from them.
 
 An encoded document keeps the byte offset of every token, so that decoding writes all
 tokens to their places at once and any run of tokens can be cut out of a text.
@@ -16,14 +16,16 @@ from __future__ import annotations
 import base64
 import functools
 import os
-from collections.abc import Callable, Iterator
+from array import array
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.llm.texts import chunks, read_table
+from vitalake.llm.texts import PrefixHash, chunks, read_table
 
 LETTER, NUMBER, SYMBOL, SHORT, LONG, BLANK, LAST_SPACE, SPACE, LIMIT = range(9)
 FRESH, IN_LETTERS, IN_NUMBERS, IN_SYMBOLS, AFTER_BLANK, IN_SPACE, ONE_MORE, TWO_MORE = range(8)
@@ -110,40 +112,76 @@ def piece_starts(kinds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(found.T.ravel()[:n])
 
 
-def split_pieces(texts: list[str]) -> list[list[str]]:
-    """Each text's pieces in order; joined, they are the text."""
+def split_pieces(texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray]:
+    """All texts as UTF-8 with a newline behind each, where pieces start, and which pieces are those newlines."""
     joined = "\n".join(texts) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     limits = np.cumsum([len(t) + 1 for t in texts]) - 1
     starts = piece_starts(classify(codes, limits))
-    bounds = starts.tolist() + [len(joined)]
-    pieces = [joined[a:b] for a, b in zip(bounds, bounds[1:])]
-    ends = np.searchsorted(starts, limits).tolist()
-    return [pieces[a:b] for a, b in zip([0] + [e + 1 for e in ends], ends)]
+    widths = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
+    return joined.encode(), (np.cumsum(widths) - widths)[starts], np.searchsorted(starts, limits)
 
 
-def piece_merger(ranks: dict[bytes, int]) -> Callable[[str], bytes]:
-    """Encoder of one piece: merges its bytes by rank, never across pieces."""
-    import tiktoken
+def distinct_pieces(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One piece for each different content, and for every piece which of those it equals.
 
-    pieces = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
-    return lambda piece: np.array(pieces.encode_ordinary(piece), "<u4").tobytes()
+    Pieces are grouped by hash and then compared byte by byte; one that differs from its group's
+    first piece stands for itself.
+    """
+    which, found = pd.factorize(PrefixHash(data + np.uint64(1)).of(starts, stops))
+    first = np.empty(len(found), np.int64)
+    first[which[::-1]] = np.arange(len(which))[::-1]
+    sizes = stops - starts
+    source = np.arange(len(data)) + np.repeat(starts[first][which] - starts, sizes)
+    differs = np.logical_or.reduceat(data != data[np.minimum(source, len(data) - 1)], starts)
+    alone = np.flatnonzero(differs | (sizes != sizes[first][which]))
+    which[alone] = len(first) + np.arange(len(alone))
+    return np.append(first, alone), which
 
 
 class PieceCache(dict):
     """Encoded pieces, made on first use and dropped all at once when ``limit`` are held."""
 
-    def __init__(self, encode: Callable[[str], bytes], limit: int = 100_000):
+    def __init__(self, encode: Callable[[bytes], Sequence[int]], limit: int = 100_000):
         super().__init__()
         self.encode, self.limit = encode, limit
 
-    def __missing__(self, piece: str) -> bytes:
+    def __missing__(self, piece: bytes) -> bytes:
         if len(self) >= self.limit:
             self.clear()
-        self[piece] = made = self.encode(piece)
+        self[piece] = made = array("I", self.encode(piece)).tobytes()
         return made
 
 
+def encode_texts(texts: list[str], cache: PieceCache) -> tuple[np.ndarray, np.ndarray]:
+    """The token ids of all texts end to end, and where each text's ids end."""
+    body, starts, limits = split_pieces(texts)
+    stops = np.append(starts[1:], len(body))
+    first, which = distinct_pieces(np.frombuffer(body, np.uint8), starts, stops)
+    encoded = [cache[body[a:b]] for a, b in zip(starts[first].tolist(), stops[first].tolist())]
+    sizes = np.array([len(ids) // 4 for ids in encoded])
+    counts = sizes[which]
+    counts[limits] = 0
+    ends = np.cumsum(counts)
+    source = np.repeat((np.cumsum(sizes) - sizes)[which] - ends + counts, counts) + np.arange(ends[-1])
+    return np.frombuffer(b"".join(encoded), np.uint32)[source], ends[limits]
+
+
+def binary_rows(values: np.ndarray, ends: np.ndarray) -> pa.Array:
+    """One binary value per text: its part of ``values``, as little-endian 32-bit integers."""
+    limits = np.append(0, ends * 4).astype(np.int32)
+    return pa.Array.from_buffers(
+        pa.binary(), len(ends), [None, pa.py_buffer(limits), pa.py_buffer(np.ascontiguousarray(values, "<u4"))])
+
+
+def piece_merger(ranks: dict[bytes, int]) -> Callable[[bytes], list[int]]:
+    """Encoder of one piece: merges its bytes by rank, never across pieces."""
+    import tiktoken
+
+    pieces = tiktoken.Encoding("pieces", pat_str=r"(?s).+", mergeable_ranks=ranks, special_tokens={})
+    return lambda piece: pieces.encode_ordinary(piece.decode())
+
+
 @functools.lru_cache(maxsize=1)
 def read_ranks(path: str) -> dict[bytes, int]:
     """Token bytes and their ids from a file of base64 tokens and ranks; a worker reads it once."""
@@ -159,15 +197,13 @@ def encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterat
         sizes[rank] = len(token)
     cache = PieceCache(piece_merger(ranks))
     for batch in chunks(batches):
-        texts = [text or "" for text in batch.column("text").to_pylist()]
-        ids = [b"".join(map(cache.__getitem__, pieces)) for pieces in split_pieces(texts)]
-        offsets = []
-        for row in ids:
-            widths = sizes[np.frombuffer(row, "<u4")]
-            offsets.append((np.cumsum(widths, dtype=np.uint32) - widths).astype("<u4").tobytes())
+        ids, ends = encode_texts([text or "" for text in batch.column("text").to_pylist()], cache)
+        widths = sizes[ids]
+        places = np.append(0, np.cumsum(widths, dtype=np.int64))
+        starts = np.append(0, ends[:-1])
+        offsets = places[:-1] - np.repeat(places[starts], ends - starts)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(ids, pa.binary()), pa.array(offsets, pa.binary())],
-            ["doc_id", "ids", "offsets"])
+            [batch.column("doc_id"), binary_rows(ids, ends), binary_rows(offsets, ends)], ["doc_id", "ids", "offsets"])
 
 
 def decode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:

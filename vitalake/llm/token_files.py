@@ -15,6 +15,7 @@ from __future__ import annotations
 import os
 import struct
 from collections.abc import Iterator
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +23,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from vitalake.llm.byte_pair import PieceCache, chunks_of_ids, split_pieces
+from vitalake.llm.byte_pair import PieceCache, binary_rows, chunks_of_ids, encode_texts
 from vitalake.llm.elias_fano import EliasFano
 from vitalake.llm.texts import chunks, read_table
 from vitalake.sources.warehouse import run_folder
@@ -31,16 +32,25 @@ HEADER = "<4sIQQqQQ"
 MAGIC = b"EFTB"
 
 
-def pack_block(doc_ids: list[int | None], ids: list[bytes], width: int, shard: int, before: int) -> bytes:
-    """One block; ``doc_ids`` ascend, nulls first; ``ids`` are 32-bit little-endian."""
+def pack_block(doc_ids: list[int | None], ids: np.ndarray, ends: np.ndarray, width: int, shard: int, before: int) -> bytes:
+    """One block; ``doc_ids`` ascend, nulls first; ``ends`` are the limits of the documents' ids."""
     nulls = sum(d is None for d in doc_ids)
     known = np.array(doc_ids[nulls:], np.int64)
     first = int(known[0]) if len(known) else 0
-    ends = np.cumsum([len(row) // 4 for row in ids])
-    flat = np.frombuffer(b"".join(ids), "<u4").astype(f"<u{width}")
     return b"".join([
-        struct.pack(HEADER, MAGIC, width, shard, before, first, nulls, len(flat)), EliasFano.of(ends).to_bytes(),
-        EliasFano.of(known.view(np.uint64) - np.int64(first).view(np.uint64)).to_bytes(), flat.tobytes()])
+        struct.pack(HEADER, MAGIC, width, shard, before, first, nulls, len(ids)), EliasFano.of(ends).to_bytes(),
+        EliasFano.of(known.view(np.uint64) - np.int64(first).view(np.uint64)).to_bytes(),
+        ids.astype(f"<u{width}").tobytes()])
+
+
+def byte_characters() -> str:
+    """The character that stands for each byte in the vocabulary of a byte-level tokenizer.
+
+    Printable Latin-1 characters stand for themselves, the other bytes for U+0100 and up.
+    """
+    printable = {*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)}
+    others = count(0x100)
+    return "".join(chr(b if b in printable else next(others)) for b in range(0x100))
 
 
 def read_blocks(content: bytes) -> Iterator[tuple[int, int, list[int | None], np.ndarray, np.ndarray]]:
@@ -69,18 +79,16 @@ def write_token_files(docs: DataFrame, path: str, tokenizer_path: str, end_id: i
         from tokenizers import Tokenizer
 
         tokenizer = Tokenizer.from_file(tokenizer_path)
-        tokenizer.encode_special_tokens = True
+        merge, characters = tokenizer.model.tokenize, byte_characters()
         width = 2 if max(tokenizer.get_vocab_size(), end_id + 1) <= 1 << 16 else 4
         cache = PieceCache(
-            lambda piece: np.array(tokenizer.encode(piece, add_special_tokens=False).ids, "<u4").tobytes(),
-            limit=400_000)
-        end = np.array([end_id], "<u4").tobytes()
+            lambda piece: [token.id for token in merge(piece.decode("latin-1").translate(characters))], limit=400_000)
         shard, before = TaskContext.get().partitionId(), 0
         for batch in chunks(batches):
-            pieces = split_pieces([text or "" for text in batch.column("text").to_pylist()])
-            ids = [b"".join(map(cache.__getitem__, row)) + end for row in pieces]
-            block = pack_block(batch.column("doc_id").to_pylist(), ids, width, shard, before)
-            before += sum(map(len, ids)) // 4
+            ids, ends = encode_texts([text or "" for text in batch.column("text").to_pylist()], cache)
+            ids, ends = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+            block = pack_block(batch.column("doc_id").to_pylist(), ids, ends, width, shard, before)
+            before += len(ids)
             yield pa.RecordBatch.from_arrays([pa.array([block], pa.binary())], ["block"])
 
     ordered = (docs.select(F.col("doc_id").cast("bigint"), "text")
@@ -95,10 +103,9 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
         for batch in chunks_of_ids(batches, 1):
             for shard, before, doc_ids, ends, ids in read_blocks(batch.column("content")[0].as_py()):
                 starts = np.append(0, ends[:-1])
-                rows = [ids[a:b].astype("<u4").tobytes() for a, b in zip(starts.tolist(), ends.tolist())]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(doc_ids, pa.int64()), pa.array([shard] * len(rows), pa.int64()),
-                     pa.array(starts + before, pa.int64()), pa.array(rows, pa.binary())],
+                    [pa.array(doc_ids, pa.int64()), pa.array([shard] * len(ends), pa.int64()),
+                     pa.array(starts + before, pa.int64()), binary_rows(ids, ends)],
                     ["doc_id", "shard", "inside", "ids"])
 
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
