@@ -121,7 +121,8 @@ def read_token_files(spark: SparkSession, path: str) -> DataFrame:
     shards = files.mapInArrow(measure, "shard bigint, n bigint").select(
         "shard", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("base"))
     rows = files.mapInArrow(read, "doc_id bigint, shard bigint, inside bigint, ids binary")
-    return rows.join(shards, "shard").select("doc_id", (F.col("inside") + F.col("base")).alias("start"), "ids")
+    # One short row per written file; without the hint, the ids themselves would be shuffled.
+    return rows.join(F.broadcast(shards), "shard").select("doc_id", (F.col("inside") + F.col("base")).alias("start"), "ids")
 
 
 def stored_token_ids(spark: SparkSession, source_dir: str, tokenizer_dir: str | None = None,
