@@ -17,6 +17,17 @@ def test_held_out_accuracy(spark, sf001):
     assert n > 150 and share >= 0.97 and kept >= 0.99
 
 
+def test_untaught_language_goes_and_short_texts_stay(spark, sf001):
+    docs = spark.read.parquet(f"{sf001}/documents.parquet")
+    model = languages.train(docs.where("lang != 'es'"))
+    untaught = languages.identify(docs.where("lang = 'es' and length(text) >= 40"), model)
+    assert untaught.count() > 90 and untaught.where("accepted").count() <= 0.03 * untaught.count()
+    unseen = docs.where((F.col("lang") != "es") & languages.held_out(F.col("doc_id")))
+    for size in (12, 25, 50, 100):
+        short = languages.identify(unseen.withColumn("text", F.substring("text", 1, size)), model)
+        assert short.where("accepted").count() >= 0.97 * short.count()
+
+
 def test_odd_rows(spark, sf001, odd_docs, no_docs):
     model = languages.train(spark.read.parquet(f"{sf001}/documents.parquet"))
     got = languages.identify(odd_docs, model).collect()
