@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from vitalake.llm import repeated_lines
@@ -39,6 +40,15 @@ def test_shared_lines_stay_once(spark, odd_docs, monkeypatch, per_shard, per_tas
     assert sorted(map(repr, map(tuple, got))) == sorted(map(repr, want))
 
 
+def test_copies_of_a_text_are_dealt_evenly():
+    ids = [*range(8000), *[None] * 1000]
+    batch = pa.RecordBatch.from_pydict({"a": [5] * 9000, "b": [6] * 9000, "doc_id": pa.array(ids, pa.int64()),
+                                        "text_hash": [-7] * 9000})
+    got = repeated_lines.dealt(batch, np.array([8]))
+    assert sorted(got.column("doc_id").drop_null().to_pylist()) == ids[:8000] and got.num_rows == 8001
+    assert np.bincount(got.column("task").to_numpy(), minlength=8).max() < 1200
+
+
 def test_empty_table(no_docs):
     assert repeated_lines.without_repeated_lines(no_docs).count() == 0
 

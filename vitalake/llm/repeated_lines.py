@@ -114,14 +114,25 @@ def build_shards(lines: DataFrame) -> DataFrame:
         "shard bigint, sizes binary, bits binary, fingerprints binary, counts binary, keepers binary"))
 
 
+def dealt(batch: pa.RecordBatch, tasks: np.ndarray) -> pa.Table:
+    """The batch's distinct questions, each with its shard and one of the shard's tasks.
+
+    Copies of a text go to different tasks by their ids. Those without an id ask the same
+    questions, and one answer serves them all.
+    """
+    asked = pa.Table.from_batches([batch]).group_by(batch.schema.names, use_threads=False).aggregate([])
+    doc_id = asked.column("doc_id").fill_null(NO_ID).to_numpy()
+    shard = asked.column("a").to_numpy() % len(tasks)
+    spread = mixed(mixed(doc_id.view(np.uint64)) ^ asked.column("text_hash").to_numpy().view(np.uint64))
+    task = (spread % tasks[shard].astype(np.uint64)).astype(np.int64)
+    return asked.select(batch.schema.names).append_column("shard", pa.array(shard)).append_column("task", pa.array(task))
+
+
 def ask_shards(questions: DataFrame, shards: DataFrame, tasks: np.ndarray, min_docs: int) -> DataFrame:
     """(doc_id, text_hash, a): the lines that each document has to give up."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            a, text_hash = (batch.column(c).to_numpy() for c in ("a", "text_hash"))
-            shard = a % len(tasks)
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(shard), pa.array(text_hash % tasks[shard])], [*batch.schema.names, "shard", "task"])
+            yield from dealt(batch, tasks).combine_chunks().to_batches()
 
     def answer(index: pa.Table, asked: pa.Table) -> pa.Table:
         if not asked.num_rows:
@@ -136,12 +147,12 @@ def ask_shards(questions: DataFrame, shards: DataFrame, tasks: np.ndarray, min_d
                 & (counts[number] >= min_docs) & (keepers[number] != own))
         return asked.select(["doc_id", "text_hash", "a"]).filter(pa.array(gone))
 
-    dealt = questions.mapInArrow(
+    sent = questions.mapInArrow(
         deal, "a bigint, b bigint, doc_id bigint, text_hash bigint, shard bigint, task bigint")
     copies = shards.join(shards.sparkSession.createDataFrame(
         list(enumerate(tasks.tolist())), "shard bigint, n bigint"), "shard").select(
         *shards.columns, F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("n") - 1)).alias("task"))
-    return copies.groupBy("shard", "task").cogroup(dealt.groupBy("shard", "task")).applyInArrow(
+    return copies.groupBy("shard", "task").cogroup(sent.groupBy("shard", "task")).applyInArrow(
         answer, "doc_id bigint, text_hash bigint, a bigint")
 
 
