@@ -85,3 +85,20 @@ def test_suffix_order():
     text = data.tobytes()
     want = [p for g in range(4) for p in sorted(places[groups == g].tolist(), key=lambda p: text[p:p + 20])]
     assert order.sort(places, groups).tolist() == want
+
+
+def test_colliding_hashes_change_nothing(monkeypatch):
+    data = np.frombuffer(b"abcabcabdabcabd" * 2, np.uint8)
+    places, groups = np.arange(20), np.arange(20) // 10
+    want = repeated_bytes.SuffixOrder(data, 9).repeated(places, groups).tolist()
+    monkeypatch.setattr(repeated_bytes.PrefixHash, "of", lambda self, start, stop: stop - start)
+    assert repeated_bytes.SuffixOrder(data, 9).repeated(places, groups).tolist() == want
+
+
+def test_patterned_words_stay_apart(spark):
+    """The first words are a made-up pattern and its mirror image, whose polynomial hashes are equal."""
+    pattern = "".join("ab"[i.bit_count() % 2] for i in range(4096))
+    rest = " ".join(f"w{i}" for i in range(34))
+    mirrored = pattern.translate(str.maketrans("ab", "ba"))
+    docs = spark.createDataFrame([(1, f"{pattern} {rest}"), (2, f"{mirrored} {rest}")], "doc_id bigint, text string")
+    assert {r.n_removed for r in repeated_words.without_repeated_words(docs).collect()} == {0}

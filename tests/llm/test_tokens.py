@@ -33,7 +33,7 @@ def test_pieces_match_the_pattern(plain):
     rng = random.Random(3)
     texts = ["".join(rng.choices("a b'stre vlmd1é \n\t  ''!.;中٣ \x1c\x85", k=rng.randint(0, 60))) for _ in range(3000)]
     import regex
-    body, starts, limits = byte_pair.split_pieces(texts)
+    body, starts, limits = byte_pair.split_pieces(texts, byte_pair.code_point_classes())
     pieces = [body[a:b].decode() for a, b in zip(starts, [*starts[1:], len(body)])]
     firsts = [0, *(limits[:-1] + 1)]
     assert [pieces[a:b] for a, b in zip(firsts, limits)] == [regex.findall(PATTERN, t) for t in texts]

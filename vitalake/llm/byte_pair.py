@@ -14,7 +14,6 @@ tokens to their places at once and any run of tokens can be cut out of a text.
 from __future__ import annotations
 
 import base64
-import functools
 import os
 from array import array
 from collections.abc import Callable, Iterator, Sequence
@@ -55,7 +54,6 @@ def scanner() -> tuple[np.ndarray, np.ndarray]:
     return step, starts
 
 
-@functools.cache
 def code_point_classes() -> np.ndarray:
     """Letter, number, space or symbol for every code point."""
     import regex
@@ -68,9 +66,9 @@ def code_point_classes() -> np.ndarray:
     return table
 
 
-def classify(codes: np.ndarray, limits: np.ndarray) -> np.ndarray:
+def classify(codes: np.ndarray, limits: np.ndarray, classes: np.ndarray) -> np.ndarray:
     """Classes of the characters, which for spaces and apostrophes depend on what follows."""
-    kinds = code_point_classes()[codes]
+    kinds = classes[codes]
     kinds[limits] = LIMIT
     following = np.append(kinds[1:], LIMIT)
     last = (kinds == SPACE) & (following != SPACE) & (following != LIMIT)
@@ -112,12 +110,12 @@ def piece_starts(kinds: np.ndarray) -> np.ndarray:
     return np.flatnonzero(found.T.ravel()[:n])
 
 
-def split_pieces(texts: list[str]) -> tuple[bytes, np.ndarray, np.ndarray]:
+def split_pieces(texts: list[str], classes: np.ndarray) -> tuple[bytes, np.ndarray, np.ndarray]:
     """All texts as UTF-8 with a newline behind each, where pieces start, and which pieces are those newlines."""
     joined = "\n".join(texts) + "\n"
     codes = np.frombuffer(joined.encode("utf-32-le"), np.uint32)
     limits = np.cumsum([len(t) + 1 for t in texts]) - 1
-    starts = piece_starts(classify(codes, limits))
+    starts = piece_starts(classify(codes, limits, classes))
     widths = 1 + (codes > 0x7F) + (codes > 0x7FF) + (codes > 0xFFFF)
     return joined.encode(), (np.cumsum(widths) - widths)[starts], np.searchsorted(starts, limits)
 
@@ -145,6 +143,7 @@ class PieceCache(dict):
     def __init__(self, encode: Callable[[bytes], Sequence[int]], limit: int = 100_000):
         super().__init__()
         self.encode, self.limit = encode, limit
+        self.classes = code_point_classes()
 
     def __missing__(self, piece: bytes) -> bytes:
         if len(self) >= self.limit:
@@ -155,7 +154,7 @@ class PieceCache(dict):
 
 def encode_texts(texts: list[str], cache: PieceCache) -> tuple[np.ndarray, np.ndarray]:
     """The token ids of all texts end to end, and where each text's ids end."""
-    body, starts, limits = split_pieces(texts)
+    body, starts, limits = split_pieces(texts, cache.classes)
     stops = np.append(starts[1:], len(body))
     first, which = distinct_pieces(np.frombuffer(body, np.uint8), starts, stops)
     encoded = [cache[body[a:b]] for a, b in zip(starts[first].tolist(), stops[first].tolist())]
@@ -182,16 +181,14 @@ def piece_merger(ranks: dict[bytes, int]) -> Callable[[bytes], list[int]]:
     return lambda piece: pieces.encode_ordinary(piece.decode())
 
 
-@functools.lru_cache(maxsize=1)
 def read_ranks(path: str) -> dict[bytes, int]:
-    """Token bytes and their ids from a file of base64 tokens and ranks; a worker reads it once."""
+    """Token bytes and their ids from a file of base64 tokens and ranks."""
     with open(path, "rb") as lines:
         return {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
 
 
-def encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+def encode_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     """(doc_id, ids, offsets) of batches with doc_id and text."""
-    ranks = read_ranks(ranks_path)
     sizes = np.zeros(max(ranks.values()) + 1, np.uint32)
     for token, rank in ranks.items():
         sizes[rank] = len(token)
@@ -206,9 +203,8 @@ def encode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterat
             [batch.column("doc_id"), binary_rows(ids, ends), binary_rows(offsets, ends)], ["doc_id", "ids", "offsets"])
 
 
-def decode_batches(batches: Iterator[pa.RecordBatch], ranks_path: str) -> Iterator[pa.RecordBatch]:
+def decode_batches(batches: Iterator[pa.RecordBatch], ranks: dict[bytes, int]) -> Iterator[pa.RecordBatch]:
     """(doc_id, ids, body) of encoded batches."""
-    ranks = read_ranks(ranks_path)
     tokens = sorted(ranks, key=ranks.get)
     place = np.array([ranks[t] for t in tokens])
     sizes, starts = np.zeros(place[-1] + 1, np.int64), np.zeros(place[-1] + 1, np.int64)
@@ -234,19 +230,22 @@ def encode_documents(docs: DataFrame, ranks_path: str) -> DataFrame:
     Other columns are ignored.
     """
     return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        lambda batches: encode_batches(batches, ranks_path), SCHEMA)
+        lambda batches: encode_batches(batches, read_ranks(ranks_path)), SCHEMA)
 
 
 def decode_documents(encoded: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, ids, body): the decoded bytes of each encoded document."""
     return encoded.select("doc_id", "ids", "offsets").mapInArrow(
-        lambda batches: decode_batches(batches, ranks_path), DECODED)
+        lambda batches: decode_batches(batches, read_ranks(ranks_path)), DECODED)
 
 
 def round_trip(docs: DataFrame, ranks_path: str) -> DataFrame:
     """(doc_id, ids, body): documents encoded and decoded again in one pass, by one worker per task."""
-    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(
-        lambda batches: decode_batches(encode_batches(batches, ranks_path), ranks_path), DECODED)
+    def both(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        ranks = read_ranks(ranks_path)
+        return decode_batches(encode_batches(batches, ranks), ranks)
+
+    return docs.select(F.col("doc_id").cast("bigint"), "text").mapInArrow(both, DECODED)
 
 
 def chunks_of_ids(batches: Iterator[pa.RecordBatch], rows: int = 1000) -> Iterator[pa.RecordBatch]:

@@ -19,7 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from vitalake.llm.texts import PrefixHash, chunks
+from vitalake.llm.texts import PrefixHash, chunks, slice_hashes
 from vitalake.sources.warehouse import stored
 
 CHUNK = 2 << 20
@@ -76,7 +76,7 @@ def shared_spans(docs: DataFrame, measure: Measure) -> DataFrame:
             row = pa.array(text)
             yield pa.RecordBatch.from_arrays([
                 pa.array(hashes.of(anchor, anchor + measure.gram).view(np.int64)),
-                pa.array(hashes.of(low, high + measure.window).view(np.int64)),
+                pa.array(slice_hashes(values, low, high + measure.window).view(np.int64)),
                 batch.column("doc_id").take(row), batch.column("text_hash").take(row),
                 pa.array((low - limits[text]).astype(np.int32)), pa.array((high - limits[text]).astype(np.int32)),
                 pa.array((anchor - limits[text]).astype(np.int32)),

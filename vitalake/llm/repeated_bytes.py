@@ -10,6 +10,7 @@ Spark combines before the shuffle.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -99,9 +100,19 @@ class SuffixOrder:
         strings = np.lib.stride_tricks.sliding_window_view(self.data, self.length)
         for some in np.array_split(near, len(near) // 10_000 + 1):
             if not (strings[a[some]] == strings[b[some]]).all():
-                raise ArithmeticError("prefix hashes of different strings collide")
+                return self.repeated_exactly(suffixes, group)
         return np.union1d(a[near], b[near])
 
+    def repeated_exactly(self, suffixes: np.ndarray, group: np.ndarray) -> np.ndarray:
+        """The same, for data in which the hashes of different strings collide."""
+        again = []
+        for some in np.split(suffixes, np.flatnonzero(np.diff(group)) + 1):
+            places = defaultdict(list)
+            for at in some.tolist():
+                places[self.data[at:at + self.length].tobytes()].append(at)
+            again += [at for equal in places.values() if len(equal) > 1 for at in equal]
+        return np.array(sorted(again), np.int64)
+
 
 def sort_suffixes(docs: DataFrame, spans: DataFrame, measure: Measure) -> DataFrame:
     """Repeated windows of open spans, by sorting the suffixes of each anchor's spans."""

@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.llm.passages import CHUNK, Measure, covered_units, double_windows, keyed, repeated_ranges, with_ranges
-from vitalake.llm.texts import PrefixHash, chunks, flat_bytes, read_table
+from vitalake.llm.texts import PrefixHash, chunks, flat_bytes, read_table, slice_hashes
 
 
 def word_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -29,6 +29,8 @@ def word_units(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     after[:-1] &= ~(inside[1:] & same_text[1:])
     starts, stops = np.flatnonzero(first), np.flatnonzero(after) + 1
     hashes = PrefixHash(data.astype(np.uint64) + np.uint64(1)).of(starts, stops)
+    long = np.flatnonzero(stops - starts > 64)
+    hashes[long] = slice_hashes(data, starts[long], stops[long])
     return hashes ^ (stops - starts).astype(np.uint64), np.searchsorted(starts, limits)
 
 

@@ -57,7 +57,8 @@ class PrefixHash:
     """Polynomial hashes, modulo 2**64, of any slice of a sequence in constant time.
 
     The prefix sums hold value[i] * base**i, so the hash of a slice is a difference of two
-    sums, scaled back by the power of its start.
+    sums, scaled back by the power of its start. Whatever the base, some patterns of a thousand
+    values and more collide; ``slice_hashes`` suits slices of that size.
     """
 
     def __init__(self, values: np.ndarray, base: int = 0x5851F42D4C957F2D):
@@ -73,3 +74,13 @@ class PrefixHash:
 
     def of(self, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
         return mixed((self.sums[stop] - self.sums[start]) * self.inverse[start])
+
+
+def slice_hashes(values: np.ndarray, start: np.ndarray, stop: np.ndarray) -> np.ndarray:
+    """XXH3 hashes of slices of any length."""
+    import xxhash
+
+    body = memoryview(np.ascontiguousarray(values)).cast("B")
+    size = values.itemsize
+    return np.array([xxhash.xxh3_64_intdigest(body[a:b]) for a, b in zip((start * size).tolist(), (stop * size).tolist())],
+                    np.uint64)
