@@ -24,7 +24,7 @@ from vitalake.llm.texts import read_table
 from vitalake.sources.warehouse import stored
 
 PIVOTS = 8
-BLOCK = 4096
+BLOCK = 1024
 #: Larger components would make squared distances inexact.
 LIMIT = 1 << 20
 CODES = "vec_id bigint, label string, code binary, error bigint"
@@ -65,8 +65,9 @@ def nearest(cells: np.ndarray, to_pivots: np.ndarray, entries: np.ndarray, from_
     active, done, size = np.arange(len(cells)), 0, 8
     while len(active):
         tried = order[active, done:done + size]
-        gaps = cells[active, None, :] - entries[tried]
-        ranked = (gaps * gaps).sum(axis=2) * len(entries) + tried
+        gaps = entries[tried]
+        gaps -= cells[active, None, :]
+        ranked = np.einsum("ijk,ijk->ij", gaps, gaps) * len(entries) + tried
         best[active] = np.minimum(best[active], ranked.min(axis=1))
         done, size = done + size, 2 * size
         if done >= len(entries):
