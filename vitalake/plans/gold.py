@@ -45,42 +45,50 @@ def _null(dtype: str):
     return F.lit(None).cast(dtype)
 
 
+EVENT_TYPES = {
+    "specialty": "string", "doctor_id": "string", "cie10_code": "string", "claim_id": "string", "closure_json": "string",
+}
+
+
+def _events(rows: DataFrame, kind: str, event_id: str, date: str) -> DataFrame:
+    """Rows with their member in the shared event columns; columns that a kind lacks are null."""
+    extra = [F.col(c) if c in rows.columns else _null(t).alias(c) for c, t in EVENT_TYPES.items()]
+    return rows.select(
+        F.lit(kind).alias("interaction_type"), F.col(event_id).cast("string").alias("interaction_id"),
+        "member_id", "certificate_number", F.col(date).alias("interaction_date"), *extra, "_ingested_at")
+
+
+def with_holders(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """Claims joined to every member holding their certificate (none: null member columns).
+
+    Claims without a certificate find nobody; they are dealt by claim id, or all of them would
+    meet in one task.
+    """
+    lost = F.when(F.col("certificate_number").isNull(), F.pmod(F.xxhash64("claim_id"), F.lit(1000)) + 1).otherwise(0)
+    return claims.withColumn("_spread", lost).join(
+        members.withColumn("_spread", F.lit(0).cast("bigint")), ["certificate_number", "_spread"], "left").drop("_spread")
+
+
+def claim_events(claims: DataFrame, members: DataFrame) -> DataFrame:
+    """One event per claim row and member holding its certificate."""
+    held = with_holders(claims, members.select("member_id", "certificate_number"))
+    return _events(held, CLAIM, "claim_id", "occurrence_date")
+
+
+def visit_and_term_events(visits: DataFrame, terms: DataFrame, members: DataFrame) -> DataFrame:
+    """Visits and coverage starts, with the certificate of their member."""
+    by_member = members.select("member_id", "certificate_number")
+    return _events(visits.join(by_member, "member_id", "left"), VISIT, "consulta_id", "consultation_date").unionByName(
+        _events(terms.join(by_member, "member_id", "left"), TERM, "term_id", "start_date"))
+
+
 def interaction_events(visits: DataFrame, claims: DataFrame, terms: DataFrame, members: DataFrame) -> DataFrame:
     """Visits, claims and coverage starts reshaped to one event schema (before keys).
 
-    Visits and terms take the certificate from their member; a claim becomes one event per
-    member holding its certificate (none: a null member). No join side is forced to
-    broadcast, since the member table grows with the data; adaptive execution decides.
+    No join side is forced to broadcast, since the member table grows with the data; adaptive
+    execution decides.
     """
-    by_member = members.select("member_id", "certificate_number")
-    visit_events = visits.join(by_member, "member_id", "left").select(
-        F.lit(VISIT).alias("interaction_type"),
-        F.col("consulta_id").cast("string").alias("interaction_id"),
-        "member_id", "certificate_number",
-        F.col("consultation_date").alias("interaction_date"),
-        "specialty", "doctor_id",
-        _null("string").alias("cie10_code"), _null("string").alias("claim_id"),
-        "closure_json", "_ingested_at",
-    )
-    claim_events = claims.join(by_member, "certificate_number", "left").select(
-        F.lit(CLAIM).alias("interaction_type"),
-        F.col("claim_id").alias("interaction_id"),
-        "member_id", "certificate_number",
-        F.col("occurrence_date").alias("interaction_date"),
-        _null("string").alias("specialty"), _null("string").alias("doctor_id"),
-        "cie10_code", "claim_id",
-        _null("string").alias("closure_json"), "_ingested_at",
-    )
-    term_events = terms.join(by_member, "member_id", "left").select(
-        F.lit(TERM).alias("interaction_type"),
-        F.col("term_id").cast("string").alias("interaction_id"),
-        "member_id", "certificate_number",
-        F.col("start_date").alias("interaction_date"),
-        _null("string").alias("specialty"), _null("string").alias("doctor_id"),
-        _null("string").alias("cie10_code"), _null("string").alias("claim_id"),
-        _null("string").alias("closure_json"), "_ingested_at",
-    )
-    return visit_events.unionByName(claim_events).unionByName(term_events)
+    return visit_and_term_events(visits, terms, members).unionByName(claim_events(claims, members))
 
 
 def interaction_order() -> list:
@@ -98,76 +106,82 @@ def interaction_order() -> list:
 def clinical_interactions(visits: DataFrame, claims: DataFrame, terms: DataFrame, members: DataFrame) -> DataFrame:
     """One timeline of visits, claims and coverage starts with a gap-free key and calendar parts."""
     events = interaction_events(visits, claims, terms, members)
-    keyed = sequence_key(events, interaction_order(), "interaction_key")
+    return with_calendar(sequence_key(events, interaction_order(), "interaction_key"))
+
+
+def with_calendar(keyed: DataFrame) -> DataFrame:
+    """Keyed events as the stored timeline has them."""
     d = F.col("interaction_date")
     return keyed.withColumns(
         {"year": F.year(d).cast("bigint"), "month": F.month(d).cast("bigint"), "day_of_week": day_of_week_sunday0(d)}
     ).select(*INTERACTION_COLUMNS)
 
 
-def diagnosis_dimension(
-    catalog: DataFrame,
-    claims: DataFrame,
-    inferred: DataFrame | None,
-    members: DataFrame,
-    run_ts: dt.datetime,
-    completed_ages: bool = False,
-) -> DataFrame:
-    """Per catalog entry: patients, occurrences, ages and date range from claims and inferences.
+def _age_on(date_col: str, completed_ages: bool):
+    return completed_age(F.col("birth_date"), F.col(date_col)) if completed_ages else F.col("age")
 
-    Occurrences are aggregated per code before meeting the catalog (eager aggregation; safe
-    because the entries are distinct per code and name). The distinct patient count is done
-    in two exact steps, per (code, member) and then per code, both with map-side combining,
-    so a code holding a large share of all claims never gathers its raw rows in one task.
-    ``completed_ages`` uses each patient's completed age on the occurrence date instead of
-    the stated age.
-    """
-    m = members.select("member_id", "certificate_number", "age", "birth_date")
 
-    def age_on(date_col: str):
-        return completed_age(F.col("birth_date"), F.col(date_col)) if completed_ages else F.col("age")
+def claim_occurrences(claims: DataFrame, members: DataFrame, completed_ages: bool = False) -> DataFrame:
+    """(cie10_code, member_id, age, occurred_on) per coded claim and member holding its certificate."""
+    coded = claims.where(F.col("cie10_code").isNotNull()).select(
+        "claim_id", "cie10_code", "certificate_number", "occurrence_date")
+    return with_holders(coded, members.select("member_id", "certificate_number", "age", "birth_date")).select(
+        "cie10_code", "member_id", _age_on("occurrence_date", completed_ages).alias("age"),
+        F.col("occurrence_date").alias("occurred_on"))
 
-    claim_occ = (
-        claims.where(F.col("cie10_code").isNotNull())
-        .select("cie10_code", "certificate_number", "occurrence_date")
-        .join(m, "certificate_number", "left")
-        .select("cie10_code", "member_id", age_on("occurrence_date").alias("age"),
-                F.col("occurrence_date").alias("occurred_on"))
-    )
-    occurrences = claim_occ
-    if inferred is not None:
-        inferred_occ = (
-            inferred.where(F.col("extracted_cie10").isNotNull())
-            .select(F.col("extracted_cie10").alias("cie10_code"), "member_id", "consultation_date")
-            .join(m.drop("certificate_number"), "member_id", "left")
-            .select("cie10_code", "member_id", age_on("consultation_date").alias("age"),
-                    F.col("consultation_date").alias("occurred_on"))
-        )
-        occurrences = occurrences.unionByName(inferred_occ)
 
+def inferred_occurrences(inferred: DataFrame, members: DataFrame, completed_ages: bool = False) -> DataFrame:
+    """The same for diagnoses that a model found in visit notes."""
+    return (
+        inferred.where(F.col("extracted_cie10").isNotNull())
+        .select(F.col("extracted_cie10").alias("cie10_code"), "member_id", "consultation_date")
+        .join(members.select("member_id", "age", "birth_date"), "member_id", "left")
+        .select("cie10_code", "member_id", _age_on("consultation_date", completed_ages).alias("age"),
+                F.col("consultation_date").alias("occurred_on")))
+
+
+# How the statistics of two sets of occurrences combine; patients seen in both need extra care.
+STATISTICS = {
+    "total_patients": F.sum, "total_occurrences": F.sum, "age_sum": F.sum, "age_n": F.sum,
+    "min_age_at_diagnosis": F.min, "max_age_at_diagnosis": F.max,
+    "first_occurrence_date": F.min, "last_occurrence_date": F.max,
+}
+
+
+def code_statistics(occurrences: DataFrame) -> DataFrame:
+    """Per code: patients, occurrences, ages and date range.
+
+    The distinct patient count is done in two exact steps, per (code, member) and then per
+    code, both with map-side combining, so a code holding a large share of all claims never
+    gathers its raw rows in one task.
+    """
     per_member = occurrences.groupBy("cie10_code", "member_id").agg(
-        F.count("member_id").alias("n"),
+        F.count("member_id").alias("total_occurrences"),
         F.sum("age").alias("age_sum"), F.count("age").alias("age_n"),
-        F.min("age").alias("age_min"), F.max("age").alias("age_max"),
-        F.min("occurred_on").alias("first_on"), F.max("occurred_on").alias("last_on"),
-    )
-    stats = per_member.groupBy("cie10_code").agg(
-        F.count("member_id").alias("total_patients"),
-        F.sum("n").alias("total_occurrences"),
-        F.sum("age_sum").alias("age_sum"), F.sum("age_n").alias("age_n"),
-        F.min("age_min").alias("min_age_at_diagnosis"), F.max("age_max").alias("max_age_at_diagnosis"),
-        F.min("first_on").alias("first_occurrence_date"), F.max("last_on").alias("last_occurrence_date"),
-    )
-    entries = (
-        catalog.where(F.col("cie10_code").isNotNull()).select("cie10_code", "diagnosis_name").distinct()
-    )
-    keyed = sequence_key(entries, [F.col("cie10_code").asc(), F.col("diagnosis_name").asc_nulls_last()],
-                         "diagnosis_key")
+        F.min("age").alias("min_age_at_diagnosis"), F.max("age").alias("max_age_at_diagnosis"),
+        F.min("occurred_on").alias("first_occurrence_date"), F.max("occurred_on").alias("last_occurrence_date"),
+    ).withColumn("total_patients", F.col("member_id").isNotNull().cast("bigint"))
+    return combined_statistics(per_member)
+
+
+def combined_statistics(parts: DataFrame) -> DataFrame:
+    """One row per code from statistics of sets of occurrences that share no patient."""
+    return parts.groupBy("cie10_code").agg(*[merge(c).alias(c) for c, merge in STATISTICS.items()])
+
+
+def keyed_entries(catalog: DataFrame) -> DataFrame:
+    """Distinct catalog entries with a gap-free key in code order."""
+    entries = catalog.where(F.col("cie10_code").isNotNull()).select("cie10_code", "diagnosis_name").distinct()
+    return sequence_key(entries, [F.col("cie10_code").asc(), F.col("diagnosis_name").asc_nulls_last()], "diagnosis_key")
+
+
+def described_entries(keyed: DataFrame, statistics: DataFrame, run_ts: dt.datetime) -> DataFrame:
+    """The diagnosis dimension: every catalog entry with its code's statistics."""
     mean = F.when(
         F.col("age_n") > 0,
         F.round(F.col("age_sum").cast("decimal(38,0)") / F.col("age_n").cast("decimal(20,0)"), 1),
     ).cast("double")
-    return keyed.join(stats, "cie10_code", "left").select(
+    return keyed.join(statistics, "cie10_code", "left").select(
         "diagnosis_key", "cie10_code", "diagnosis_name",
         F.substring("cie10_code", 1, 1).alias("cie10_category"),
         F.coalesce("total_patients", F.lit(0)).cast("bigint").alias("total_patients"),
@@ -179,6 +193,26 @@ def diagnosis_dimension(
     )
 
 
+def diagnosis_dimension(
+    catalog: DataFrame,
+    claims: DataFrame,
+    inferred: DataFrame | None,
+    members: DataFrame,
+    run_ts: dt.datetime,
+    completed_ages: bool = False,
+) -> DataFrame:
+    """Per catalog entry: patients, occurrences, ages and date range from claims and inferences.
+
+    Occurrences are aggregated per code before meeting the catalog (eager aggregation; safe
+    because the entries are distinct per code and name). ``completed_ages`` uses each patient's
+    completed age on the occurrence date instead of the stated age.
+    """
+    occurrences = claim_occurrences(claims, members, completed_ages)
+    if inferred is not None:
+        occurrences = occurrences.unionByName(inferred_occurrences(inferred, members, completed_ages))
+    return described_entries(keyed_entries(catalog), code_statistics(occurrences), run_ts)
+
+
 # ---- job functions -------------------------------------------------------------------------
 
 
