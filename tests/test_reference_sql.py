@@ -6,9 +6,10 @@ import pytest
 
 from tests.compare import assert_same
 from vitalake.plans import (
-    bronze, claims, costs, coverage, gold, inference, members, quality, reference_sql as R, refresh, silver, timeline, visits,
+    bronze, claim_history, claims, costs, coverage, episodes, gold, inference, members, quality, reference_sql as R, refresh,
+    silver, timeline, visits,
 )
-from vitalake.streaming import jobs as streaming
+from vitalake.streaming import claims_warehouse, jobs as streaming
 
 CASES = [
     (bronze.ingest_certificates, R.INGEST_CERTIFICATES),
@@ -52,6 +53,9 @@ CASES = [
     (members.comorbidity_pairs, R.COMORBIDITY_PAIRS),
     (claims.deduplicate_claims, R.DEDUPLICATE_CLAIMS),
     (claims.merge_claims_batch, R.DEDUPLICATE_CLAIMS),
+    (claim_history.claim_history, R.CLAIM_HISTORY),
+    (episodes.care_episodes, R.CARE_EPISODES),
+    (claims_warehouse.stream_claims_warehouse, R.CLAIM_EVENTS),
     (claims.payment_lag_stats, R.PAYMENT_LAG_STATS),
     (claims.late_claims, R.LATE_CLAIMS),
     (claims.top_codes_by_state, R.TOP_CODES_BY_STATE),

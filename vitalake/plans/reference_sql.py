@@ -773,3 +773,50 @@ SELECT CAST(year AS INTEGER) AS year, top_percent, count(*) AS members, CAST(min
        CASE WHEN any_value(total) <> 0 THEN CAST(sum(cost) AS DOUBLE) / CAST(any_value(total) AS DOUBLE) END AS paid_share
 FROM r, (VALUES (1), (5), (10), (20)) v(top_percent) WHERE place <= (n * top_percent + 99) // 100 GROUP BY year, top_percent
 """
+
+CLAIM_EVENTS = f"""
+SELECT claim_id, m.id AS member_id, certificate_number, cie10_code, occurrence_date AS interaction_date,
+       year(occurrence_date) AS year, month(occurrence_date) AS month, dayofweek(occurrence_date) AS day_of_week
+FROM ({SILVER_CLAIMS}) LEFT JOIN certificates m ON numero_certificado = certificate_number
+"""
+
+CLAIM_HISTORY = f"""
+WITH v AS ({CLAIM_WINNERS.replace("PARTITION BY claim_id ORDER BY accounting_month DESC NULLS LAST,",
+                                  "PARTITION BY claim_id, accounting_month ORDER BY")}),
+p AS (SELECT *, {amount('PAGOS')} AS amount FROM v)
+SELECT claim_id, row_number() OVER w AS version, accounting_month AS valid_from, lead(accounting_month) OVER w AS valid_to,
+       row_number() OVER w = count(*) OVER (PARTITION BY claim_id) AS is_current, payment_date, amount AS paid,
+       amount - lag(amount) OVER w AS paid_change
+FROM p WINDOW w AS (PARTITION BY claim_id ORDER BY accounting_month NULLS FIRST)
+"""
+
+CARE_EPISODES = f"""
+WITH e AS (
+  SELECT certificate_number AS member_id, {iso('fecha_consulta')} AS d, 1 AS visit, 0 AS claim, 0 AS paid
+  FROM (SELECT DISTINCT id, certificate_number, fecha_consulta FROM consultations)
+  WHERE certificate_number IN (SELECT id FROM certificates)
+  UNION ALL
+  SELECT m.id, occurrence_date, 0, 1, {amount('PAGOS')} FROM ({CLAIM_WINNERS}) JOIN certificates m ON numero_certificado = certificate_number),
+s AS (SELECT *, coalesce(d - lag(d) OVER (PARTITION BY member_id ORDER BY d) > 30, true) AS starts FROM e WHERE d IS NOT NULL),
+n AS (SELECT *, sum(starts::INT) OVER (PARTITION BY member_id ORDER BY d ROWS UNBOUNDED PRECEDING) AS episode_no FROM s)
+SELECT member_id, episode_no, min(d) AS start_date, max(d) AS end_date, sum(visit) AS visits, sum(claim) AS claims,
+       coalesce(sum(paid), 0) AS paid FROM n GROUP BY 1, 2
+"""
+
+OUTSTANDING_CLAIMS_ESTIMATE = f"""
+WITH w AS ({CLAIM_WINNERS.replace("FROM claims WHERE", "FROM claims WHERE CVE_MES < '202510' AND")}),
+p AS (
+  SELECT date_trunc('quarter', occurrence_date) AS q, {amount('PAGOS')} AS paid,
+         date_diff('quarter', occurrence_date, CAST(strptime(accounting_month, '%Y%m') AS DATE)) AS k FROM w),
+c AS (SELECT q, k, sum(paid) AS paid FROM p WHERE paid IS NOT NULL AND k >= 0 GROUP BY ALL),
+t AS (
+  SELECT a.q, date_diff('quarter', a.q, DATE '2025-07-01') AS age, k.k, coalesce((SELECT sum(paid) FROM c WHERE c.q = a.q AND c.k <= k.k), 0) AS total
+  FROM (SELECT DISTINCT q FROM c) a, (SELECT unnest(range(0, 400)) AS k) k WHERE k.k <= date_diff('quarter', a.q, DATE '2025-07-01')),
+f AS (
+  SELECT a.k, CASE WHEN sum(a.total) = 0 THEN 1 ELSE sum(b.total)::DOUBLE / sum(a.total)::DOUBLE END AS factor
+  FROM t a JOIN t b ON a.q = b.q AND b.k = a.k + 1 GROUP BY a.k),
+e AS (
+  SELECT q, total, total::DOUBLE * coalesce((SELECT product(factor) FROM f WHERE f.k >= age), 1) AS expected FROM t WHERE k = age)
+SELECT CAST(q AS DATE) AS occurrence_quarter, total AS paid, expected AS expected_total,
+       CAST(round(expected - total::DOUBLE) AS DECIMAL(18,0)) AS outstanding FROM e
+"""
