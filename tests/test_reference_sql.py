@@ -15,6 +15,7 @@ CASES = [
     (bronze.ingest_certificates, R.INGEST_CERTIFICATES),
     (bronze.ingest_claims, R.INGEST_CLAIMS),
     (bronze.load_bronze, R.LOAD_BRONZE),
+    (bronze.load_seed_files, R.LOAD_SEED_FILES),
     (silver.silver_members, R.SILVER_MEMBERS),
     (silver.silver_terms, R.SILVER_TERMS),
     (silver.silver_consultations, R.SILVER_VISITS),

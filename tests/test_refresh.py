@@ -129,3 +129,14 @@ def test_checks_subset_by_name(spark, sf0001):
     subset = run_layer_checks(stored_tables(wh), names={"dim_members", "claims"}).collect()
     assert sorted((r.table_name, r.check_name) for r in subset) == [
         ("claims", "not_null"), ("claims", "unique"), ("dim_members", "not_null"), ("dim_members", "unique")]
+
+
+def test_policy_writes_nothing_after_a_bronze_failure(spark, sf0001):
+    import os
+
+    from vitalake.plans.quality import enforce_quality_policy
+
+    wh = _warehouse(spark)
+    verdicts = {r.layer: r.verdict for r in enforce_quality_policy(spark, sf0001, wh).collect()}
+    assert verdicts["bronze"] == "fail" and set(verdicts) == {"bronze", "silver", "gold"}
+    assert os.listdir(wh.root) == ["bronze"]

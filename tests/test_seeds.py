@@ -83,3 +83,52 @@ def test_bronze_from_delimited_files_equals_bronze_from_parquet(spark, sf0001):
         back = warehouse.read("bronze", name).select(*raw.columns)
         assert back.count() == raw.count()
         assert back.exceptAll(raw).isEmpty() and raw.exceptAll(back).isEmpty(), name
+
+
+def test_every_text_survives_a_seed_file(spark, tmp_path):
+    """Made-up values that delimited files often damage."""
+    from vitalake.sources.raw import write_seed
+
+    texts = ['"', '""', '"a', 'a"', "\\", '\\"', 'x\\', "\\n", "a\nb", "a\r\nb", "\r", "\n", " x ", "\t", ",", ";", ",;,", "NULL", "null", "#c",
+             "'", "Ã‘ é 🙂", "007", "1e5", " ", "﻿x", "a b", '","', '";"\n"', "true", None, "x" * 100_000]
+    rows = [(i, t, None if i % 2 else t) for i, t in enumerate(texts)] * 2
+    df = spark.createDataFrame(rows, "id bigint, name string, other string")
+    for sep in (",", ";"):
+        path = str(tmp_path / f"seed{ord(sep)}")
+        write_seed(df, path, sep, rows_per_file=7)
+        assert sorted(map(repr, read_seed(spark, path, df.schema, sep).collect())) == sorted(map(repr, df.collect()))
+
+
+def test_rows_that_do_not_fit_stop_the_load(spark, sf0001):
+    from vitalake.plans.bronze import SEED_SEPARATORS, load_bronze
+    from vitalake.sources.raw import read_raw, write_seed
+    from vitalake.sources.warehouse import Warehouse
+
+    for damage in ("x1;7;2024-01-01;A;MED-1;note;\n", "1;7;2024-01-01\n", "1;7;2024-01-01;A;MED-1;note;;more\n"):
+        folder = tempfile.mkdtemp(prefix="run-seed-", dir="/tmp")
+        for name, sep in SEED_SEPARATORS.items():
+            write_seed(read_raw(spark, sf0001, name).limit(20), f"{folder}/{name}.csv", sep)
+        with open(f"{folder}/consultations.csv/part-damaged.csv", "w", encoding="utf-8") as fh:
+            fh.write("id;certificate_number;fecha_consulta;specialty;placed_by;closure;recorded_at\n" + damage)
+        warehouse = Warehouse.scratch(spark)
+        with pytest.raises(Exception):
+            load_bronze(spark, folder, warehouse, separators=SEED_SEPARATORS)
+        assert not warehouse.current_versions("bronze")
+
+
+def test_refresh_from_seed_files_equals_refresh_from_parquet(spark, sf0001):
+    import os
+
+    from vitalake.plans.bronze import SEED_SEPARATORS, load_seed_files
+    from vitalake.plans.refresh import refresh
+    from vitalake.sources.warehouse import Warehouse
+
+    folder = tempfile.mkdtemp(prefix="run-seed-", dir="/tmp")
+    load_seed_files(spark, sf0001, seed_dir=folder)
+    os.symlink(os.path.abspath(f"{sf0001}/model_replies.parquet"), f"{folder}/model_replies.parquet")
+    seeds, tables = Warehouse.scratch(spark), Warehouse.scratch(spark)
+    assert sorted(refresh(spark, folder, seeds, separators=SEED_SEPARATORS).collect()) == sorted(refresh(spark, sf0001, tables).collect())
+    for name in ("fact_clinical_interactions", "dim_diagnoses", "inferred_diagnoses"):
+        a, b = seeds.read("gold", name), tables.read("gold", name)
+        # Empty text is null in a seed file.
+        assert a.exceptAll(b.replace("", None, ["diagnosis_name" if name == "dim_diagnoses" else "specialty"])).isEmpty() and a.count() == b.count(), name

@@ -8,11 +8,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from vitalake.operators.lineage import stamp_lineage
+from vitalake.operators.lineage import LINEAGE_COLUMNS, stamp_lineage
+from vitalake.operators.profile import column_profile
+from vitalake.operators.quality import union_all
 from vitalake.plans.params import resolve_run_ts
-from vitalake.sources.raw import raw_path, read_raw, read_raw_seed
+from vitalake.sources.raw import raw_path, read_raw, read_raw_seed, write_seed
 from vitalake.sources.schemas import BRONZE_SOURCES
-from vitalake.sources.warehouse import Warehouse, new_run_id
+from vitalake.sources.warehouse import Warehouse, new_run_id, run_folder
 
 log = logging.getLogger(__name__)
 
@@ -146,3 +148,23 @@ def claims_ingest_reconciliation(spark: SparkSession, source_dir: str, warehouse
     """Load the claims into bronze and compare the stored rows with what the sender announced."""
     return reconcile_deliveries(ingest_claims(spark, source_dir, warehouse),
                                 spark.read.parquet(raw_path(source_dir, "claims_manifest")))
+
+
+# How the inputs arrive as delimited files.
+SEED_SEPARATORS = {"certificates": ",", "terms": ",", "consultations": ";", "claims": ",", "pathologies": ","}
+
+
+def load_seed_files(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None, seed_dir: str | None = None) -> DataFrame:
+    """Deliver the five inputs as delimited files, load these into bronze, and profile what arrived.
+
+    The profile has one row per table and column, so that a lost quote, blank or line break shows as
+    a changed count of values or characters.
+    """
+    folder = seed_dir or run_folder(spark, "seed-files")
+    for name, separator in SEED_SEPARATORS.items():
+        write_seed(read_raw(spark, source_dir, name), f"{folder}/{name}.csv", separator)
+    wh = warehouse or Warehouse.scratch(spark)
+    load_bronze(spark, folder, wh, separators=SEED_SEPARATORS)
+    profiles = [column_profile(wh.read(LAYER, name).drop(*LINEAGE_COLUMNS)).select(F.lit(name).alias("table_name"), "*")
+                for name in SEED_SEPARATORS]
+    return union_all(profiles)

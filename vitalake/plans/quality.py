@@ -202,23 +202,13 @@ def quality_report(spark: SparkSession, source_dir: str, warehouse: Warehouse |
 
 def enforce_quality_policy(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                            as_of: dt.date = DEFAULT_AS_OF, run_ts: dt.datetime | None = None) -> DataFrame:
-    """Build all layers aside, publish only what the policy allows, and return one verdict per layer.
+    """Rebuild the layers, each only if the one before may be used, and return one verdict per layer.
 
-    A bronze failure keeps silver and gold out of ``warehouse``; a gold failure keeps gold out.
+    A bronze failure keeps silver and gold from being written; a gold failure keeps gold unpublished.
     """
-    from vitalake.plans.refresh import refresh
+    from vitalake.plans.refresh import refresh_under_policy
 
-    aside = Warehouse.scratch(spark, "unchecked-layers")
-    verdicts = policy_verdicts(refresh(spark, source_dir, aside, as_of, run_ts)).collect()
-    failed = {row.layer for row in verdicts if row.verdict == "fail"}
-    target = warehouse or Warehouse.scratch(spark)
-    for layer in ("bronze", "silver", "gold"):
-        if layer == "gold" and layer in failed:
-            break
-        target.publish(layer, {name: aside.read(layer, name) for name in aside.current_versions(layer)})
-        if layer == "bronze" and layer in failed:
-            break
-    return spark.createDataFrame(verdicts, "layer string, failed_checks bigint, severity string, verdict string")
+    return policy_verdicts(refresh_under_policy(spark, source_dir, warehouse or Warehouse.scratch(spark), as_of, run_ts))
 
 
 # ---- join coverage and reconciliation -------------------------------------------------------
@@ -259,15 +249,18 @@ def key_coverage(spark: SparkSession, source_dir: str, as_of: dt.date = DEFAULT_
 
 def reconcile_counts(spark: SparkSession, source_dir: str, warehouse: Warehouse | None = None,
                      as_of: dt.date = DEFAULT_AS_OF, run_ts=None) -> DataFrame:
-    """Gold interactions per type against their silver sources, and claim codes found in the catalog."""
-    from vitalake.plans.gold import VISIT, CLAIM, TERM, interaction_events
+    """Stored gold interactions per type against their silver sources, and claim codes found in the catalog.
+
+    Without a warehouse that has the timeline, it is built and stored first.
+    """
+    from vitalake.plans.gold import VISIT, CLAIM, TERM, fact_clinical_interactions
 
     s = {n: silver_frame(spark, source_dir, n, as_of, run_ts)
          for n in ("members", "consultations", "claims", "terms", "diagnoses")}
     if warehouse is not None and warehouse.exists("gold", "fact_clinical_interactions"):
         fact = warehouse.read("gold", "fact_clinical_interactions")
     else:
-        fact = interaction_events(s["consultations"], s["claims"], s["terms"], s["members"])
+        fact = fact_clinical_interactions(spark, source_dir, warehouse, as_of, run_ts)
     targets = fact.groupBy("interaction_type").agg(F.count(F.lit(1)).alias("target_rows"))
     sources = union_all([
         s[src].agg(F.count(F.lit(1)).alias("source_rows")).select(F.lit(kind).alias("interaction_type"), "source_rows")

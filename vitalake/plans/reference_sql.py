@@ -820,3 +820,19 @@ e AS (
 SELECT CAST(q AS DATE) AS occurrence_quarter, total AS paid, expected AS expected_total,
        CAST(round(expected - total::DOUBLE) AS DECIMAL(18,0)) AS outstanding FROM e
 """
+
+SEED_COLUMNS = {
+    "certificates": "id nombre* email* edad ciudad* fecha_nacimiento* numero_certificado sexo*",
+    "terms": "id certificate_number fecha_inicio_vigencia* fecha_fin_periodo*",
+    "consultations": "id certificate_number fecha_consulta* specialty* placed_by* closure* recorded_at",
+    "claims": "SINIESTRO* STATE* CIE10* DIAGNOSIS* FECHA_OCURRIDO* FECHA_PAGO* FECHA_PRIMERGASTO* OCURRIDO* PAGOS* COASEGURO* "
+              "IVAREC* DEDUCIBLE* CAUSA* CVE_MES* MES_CONT* TIPO_PAGO* CLASF_PROV* NumCertificado",
+    "pathologies": "id code* name*",
+}
+
+# Text columns carry a star; their empty texts are null in a delimited file.
+LOAD_SEED_FILES = " UNION ALL ".join(
+    f"SELECT '{table}' AS table_name, '{c.rstrip('*')}' AS column_name, count(*) AS row_count, count(*) - count(v) AS null_count, "
+    f"count(DISTINCT v) AS distinct_values, {'coalesce(sum(length(v)), 0)' if c.endswith('*') else 'NULL'} AS characters "
+    f"FROM (SELECT {'nullif(' + c[:-1] + ', \'\')' if c.endswith('*') else c} AS v FROM {table})"
+    for table, columns in SEED_COLUMNS.items() for c in columns.split())
