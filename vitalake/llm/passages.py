@@ -83,7 +83,8 @@ def shared_spans(docs: DataFrame, measure: Measure) -> DataFrame:
             ], ["gram", "span", *ROW, "low", "high", "anchor"])
 
     spans = stored(docs.mapInArrow(read, f"gram bigint, span bigint, {RANGE}, anchor int"), "anchors")
-    often = spans.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram")
+    # Stored first: a join of two stored tables is split where one anchor has very many spans.
+    often = stored(spans.groupBy("gram").agg(F.count("*").alias("n")).where("n > 1").select("gram"), "repeated-anchors")
     return stored(spans.join(often, "gram"), "shared-anchors")
 
 
