@@ -1,27 +1,34 @@
 """A note coder learned from human-coded notes: TF-IDF category profiles and cosine scoring.
 
 Training documents are the human-coded notes outside the held-out set plus the catalog
-names (each catalog entry is a labelled example of its category). Model and scoring are
-joins and grouped sums:
+names (each catalog entry is a labelled example of its category):
 
-* Tokens are lower-cased, accent-folded words of four or more letters. Tokens occurring in
-  more than ``max_df`` of the categories carry little information and are left out of the
-  vocabulary (the usual document-frequency feature selection).
+* Words are lower-cased and accent-folded. Each is hashed to one of ``SLOTS`` features, so the
+  model has at most ``SLOTS`` weights per category, however many notes it learns from.
 * Each category is a TF-IDF profile (log-scaled counts times inverse category frequency),
-  normalised to unit length. A note scores each category by cosine similarity; only
-  categories sharing a vocabulary token with the note have a non-zero score, so scoring is
-  one join on the token and one grouped sum.
-* Within the winning category the catalog entry whose name shares the most note tokens is
-  the predicted code (ties: fewest extra name tokens, then the shortest code).
-
-The score is the winning category's cosine similarity, in [0, 1]. Notes sharing no
-vocabulary token with any category get the most common training category's first catalog
-code and score 0.
+  normalised to unit length. A word found in all categories weighs nothing, a common one little.
+* A note gets the category with the highest cosine similarity, and of that category the catalog
+  entry whose name shares the most words with the note (ties: fewest extra words in the name, then
+  the shortest code).
+
+The score is the winning category's cosine similarity, in [0, 1]. Notes similar to no
+category get the most common training category's first catalog code and score 0.
+
+The profiles are joins and grouped sums over all coded notes. Scoring sends the model, which the
+catalog and ``SLOTS`` bound, to the tasks and reads every note once, without a shuffle.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import sys
+from collections import defaultdict
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.functions.codes import code_category, normalize_code
@@ -30,16 +37,23 @@ from vitalake.plans.visits import distinct_visits
 from vitalake.sources.raw import read_raw
 from vitalake.sources.warehouse import run_folder
 
+# Executors need numpy and pyarrow, but not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 ACCENTS, PLAIN = "áéíóúüñàèìòù", "aeiouunaeiou"
 HOLD_OUT_MODULUS = 5
-MAX_DF = 0.02
+SLOTS = 1 << 16
 
 
-def tokens(df: DataFrame, doc: str, text: str, min_len: int = 4) -> DataFrame:
-    """Distinct (doc, token) pairs of a text column."""
+def words(text: str) -> Column:
+    """The different words of a text column."""
     folded = F.translate(F.lower(F.col(text)), ACCENTS, PLAIN)
-    return df.select(doc, F.explode(F.split(folded, "[^a-z0-9]+")).alias("token")).where(
-        F.length("token") >= min_len).distinct()
+    return F.array_distinct(F.filter(F.split(folded, "[^a-z0-9]+"), lambda w: w != ""))
+
+
+def slots(text: str) -> Column:
+    """The features that a text's words are hashed to."""
+    return F.array_distinct(F.transform(words(text), lambda w: F.pmod(F.xxhash64(w), F.lit(SLOTS)).cast("int")))
 
 
 def _catalog(spark, source_dir) -> DataFrame:
@@ -55,28 +69,21 @@ def _coded_notes(spark, source_dir) -> DataFrame:
     return labels.join(visits.select("consulta_id", "closure_json"), "consulta_id", "left")
 
 
-def fit(train_notes: DataFrame, catalog: DataFrame, max_df: float = MAX_DF) -> dict:
+def fit(train_notes: DataFrame, catalog: DataFrame) -> dict:
     """Model tables from labelled notes (consulta_id, closure_json, true_code) and the catalog."""
-    note_docs = train_notes.select(
-        F.concat(F.lit("n:"), F.col("consulta_id").cast("string")).alias("doc"),
-        code_category(normalize_code(F.col("true_code"))).alias("category"), F.col("closure_json").alias("text"))
-    name_docs = catalog.select(F.concat(F.lit("c:"), "cie10_code").alias("doc"), "category",
-                               F.col("diagnosis_name").alias("text"))
-    docs = note_docs.unionByName(name_docs).where(F.col("category").isNotNull())
-    doc_tokens = tokens(docs, "doc", "text").join(docs.select("doc", "category"), "doc")
-    counts = doc_tokens.groupBy("token", "category").agg(F.count(F.lit(1)).alias("n"))
+    notes = train_notes.select(code_category(normalize_code(F.col("true_code"))).alias("category"), F.col("closure_json").alias("text"))
+    names = catalog.select("category", F.col("diagnosis_name").alias("text"))
+    docs = notes.unionByName(names).where("category is not null")
+    counts = docs.select("category", F.explode(slots("text")).alias("slot")).groupBy("slot", "category").agg(
+        F.count(F.lit(1)).alias("n"))
     n_categories = docs.select("category").distinct().count()
-    spread = counts.groupBy("token").agg(F.count(F.lit(1)).alias("cats"))
-    vocab = spread.where(F.col("cats") <= max(1, int(max_df * n_categories))).select(
-        "token", F.log(F.lit(n_categories) / F.col("cats")).alias("idf"))
-    weights = counts.join(vocab, "token").select(
-        "token", "category", "idf", (F.log1p("n") * F.col("idf")).alias("w"))
+    spread = counts.groupBy("slot").agg(F.log(F.lit(n_categories) / F.count(F.lit(1))).alias("idf"))
+    weights = counts.join(spread, "slot").select("slot", "category", "idf", (F.log1p("n") * F.col("idf")).alias("w")).where("idf > 0")
     norms = weights.groupBy("category").agg(F.sqrt(F.sum(F.col("w") * F.col("w"))).alias("norm"))
-    gains = weights.join(norms, "category").select("token", "category", (F.col("w") / F.col("norm")).alias("gain"),
-                                                   "idf")
-    entries = tokens(catalog.select("cie10_code", "diagnosis_name"), "cie10_code", "diagnosis_name", 3).join(
-        catalog.select("cie10_code", "category").distinct(), "cie10_code")
-    top = note_docs.groupBy("category").agg(F.count(F.lit(1)).alias("n")).orderBy(F.desc("n"), "category").limit(1)
+    gains = weights.join(norms, "category").select("slot", "category", "idf", (F.col("w") / F.col("norm")).alias("gain"))
+    entries = catalog.select("category", "cie10_code", words("diagnosis_name").alias("words"))
+    top = notes.where("category is not null").groupBy("category").agg(F.count(F.lit(1)).alias("n")).orderBy(
+        F.desc("n"), "category").limit(1)
     fallback = top.join(catalog, "category").groupBy("category").agg(F.min("cie10_code").alias("cie10_code"))
     return {"gains": gains, "entries": entries, "fallback": fallback}
 
@@ -93,35 +100,56 @@ def load(spark: SparkSession, folder: str) -> dict:
     return {name: spark.read.parquet(f"{folder}/{name}") for name in ("gains", "entries", "fallback")}
 
 
+class NoteCoder:
+    """The model as arrays, for use inside tasks."""
+
+    def __init__(self, gains: pa.Table, entries: list, fallback: str | None):
+        self.fallback = fallback
+        names = defaultdict(lambda: defaultdict(set))
+        for row in entries:
+            names[row.category][row.cie10_code].update(row.words or [])
+        self.names = {category: list(codes.items()) for category, codes in names.items()}
+        # Coders may use categories that the catalog lacks; no code could be given for them.
+        gains = gains.filter(pc.is_in(gains.column("category"), pa.array(self.names, pa.string())))
+        self.categories, category = np.unique(np.array(gains.column("category").to_pylist(), dtype=str), return_inverse=True)
+        slot = gains.column("slot").to_numpy()
+        order = np.argsort(slot, kind="stable")
+        self.category, self.gain = category[order], gains.column("gain").to_numpy()[order]
+        self.starts = np.searchsorted(slot[order], np.arange(SLOTS + 1))
+        self.idf = np.zeros(SLOTS)
+        self.idf[slot] = gains.column("idf").to_numpy()
+
+    def code(self, note: set[str], features: np.ndarray) -> tuple[str | None, float]:
+        """The code for a note with these words and features, and its score."""
+        features = features[self.idf[features] > 0]
+        first, sizes = self.starts[features], self.starts[features + 1] - self.starts[features]
+        if not sizes.sum():
+            return self.fallback, 0.0
+        at = np.arange(sizes.sum()) + np.repeat(first - np.cumsum(sizes) + sizes, sizes)
+        idf = self.idf[features]
+        scores = np.bincount(self.category[at], self.gain[at] * np.repeat(idf, sizes), len(self.categories))
+        # The last category wins a tie.
+        best = len(scores) - 1 - int(scores[::-1].argmax())
+        _, code = max(((len(words & note), len(words & note) - len(words), -len(code), code), code)
+                      for code, words in self.names[str(self.categories[best])])
+        return code, min(float(scores[best] / np.sqrt((idf * idf).sum())), 1.0)
+
+
 def predict(model: dict, notes: DataFrame) -> DataFrame:
     """(consulta_id, predicted_code, score) for notes (consulta_id, closure_json)."""
-    idf = model["gains"].select("token", "idf").distinct()
-    all_tokens = tokens(notes, "consulta_id", "closure_json", 3)
-    note_w = all_tokens.where(F.length("token") >= 4).join(idf, "token")
-    note_norm = note_w.groupBy("consulta_id").agg(F.sqrt(F.sum(F.col("idf") * F.col("idf"))).alias("nn"))
-    scored = note_w.join(model["gains"].drop("idf"), "token").groupBy("consulta_id", "category").agg(
-        F.sum(F.col("idf") * F.col("gain")).alias("dot")).join(note_norm, "consulta_id").withColumn(
-        "s", F.col("dot") / F.col("nn"))
-    best = scored.groupBy("consulta_id").agg(
-        F.max_by("category", F.struct("s", F.col("category"))).alias("category"), F.max("s").alias("score"))
-    entry_sizes = model["entries"].groupBy("cie10_code").agg(F.count(F.lit(1)).alias("size"))
-    candidates = best.join(model["entries"], "category")
-    overlap = candidates.join(all_tokens, ["consulta_id", "token"], "left_semi").groupBy(
-        "consulta_id", "cie10_code").agg(F.count(F.lit(1)).alias("hits"))
-    options = best.join(model["entries"].select("category", "cie10_code").distinct(), "category").join(
-        overlap, ["consulta_id", "cie10_code"], "left").join(entry_sizes, "cie10_code").select(
-        "consulta_id", "cie10_code", "score", F.coalesce("hits", F.lit(0)).alias("hits"), "size")
-    preference = F.struct(F.col("hits"), -(F.col("size") - F.col("hits")), -F.length("cie10_code"),
-                          F.col("cie10_code"))
-    picked = options.groupBy("consulta_id").agg(
-        F.max_by("cie10_code", preference).alias("predicted_code"), F.first("score").alias("score"))
-    # A note sharing no vocabulary token gets the most common training category's code, score 0.
     fallback = model["fallback"].first()
-    unscored = notes.select("consulta_id").join(picked, "consulta_id", "left_anti").select(
-        "consulta_id", F.lit(fallback.cie10_code if fallback else None).cast("string").alias("predicted_code"),
-        F.lit(0.0).alias("score"))
-    return picked.select("consulta_id", "predicted_code", F.least(F.col("score"), F.lit(1.0)).cast("double").alias(
-        "score")).unionByName(unscored)
+    coder = NoteCoder(model["gains"].toArrow(), model["entries"].collect(), fallback.cie10_code if fallback else None)
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = [coder.code(set(note or []), np.array(features or [], np.int64))
+                     for note, features in zip(batch.column("words").to_pylist(), batch.column("slots").to_pylist())]
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("consulta_id"), pa.array([code for code, _ in found], pa.string()),
+                 pa.array([value for _, value in found], pa.float64())], ["consulta_id", "predicted_code", "score"])
+
+    return notes.select("consulta_id", words("closure_json").alias("words"), slots("closure_json").alias("slots")).mapInArrow(
+        score, "consulta_id bigint, predicted_code string, score double")
 
 
 def train_note_coder(spark: SparkSession, source_dir: str, model_dir: str | None = None) -> DataFrame:

@@ -31,7 +31,7 @@ from vitalake.plans.params import DEFAULT_AS_OF, resolve_run_ts
 from vitalake.plans.silver import clean_claims, silver_frame
 from vitalake.sources.growing import GrowingTables
 from vitalake.sources.raw import read_raw
-from vitalake.sources.warehouse import run_folder
+from vitalake.sources.warehouse import run_folder, stored
 from vitalake.streaming.common import run_to_end, stream_raw
 
 #: The batch that holds everything but claims.
@@ -62,7 +62,7 @@ def create_tables(tables: GrowingTables, visits: DataFrame, terms: DataFrame, me
     tables.stage("timeline", positioned(visit_and_term_events(visits, terms, members)), "_month", replaces=True)
     none = claim_occurrences(tables.spark.createDataFrame(
         [], "claim_id string, cie10_code string, certificate_number bigint, occurrence_date date"), members)
-    occurrences = none if inferred is None else inferred_occurrences(inferred, members)
+    occurrences = none if inferred is None else stored(inferred_occurrences(inferred, members), "inferred-occurrences")
     tables.stage("code_statistics", code_statistics(occurrences), replaces=True)
     tables.stage("code_patients", occurrences.where("member_id is not null").select("cie10_code", "member_id").distinct())
     tables.stage("catalog_entries", keyed_entries(catalog))
@@ -85,7 +85,7 @@ def add_claims(tables: GrowingTables, claims: DataFrame, batch_id: int, arrived:
         events = events.unionByName(tables.read("timeline", earlier).drop("position"))
     tables.stage("timeline", positioned(events), "_month", replaces=True)
 
-    occurrences = claim_occurrences(silver, members)
+    occurrences = stored(claim_occurrences(silver, members), "claim-occurrences")
     pairs = occurrences.where("member_id is not null").select("cie10_code", "member_id").distinct()
     # The stored pairs are only scanned: those of this batch are few, and go to every task if small enough.
     known = tables.read("code_patients").join(pairs, ["cie10_code", "member_id"], "left_semi")
