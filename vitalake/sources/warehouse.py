@@ -77,7 +77,7 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     the expressions that produced them.
     """
     path = run_folder(df.sparkSession, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
