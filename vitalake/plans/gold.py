@@ -61,10 +61,10 @@ def _events(rows: DataFrame, kind: str, event_id: str, date: str) -> DataFrame:
 def with_holders(claims: DataFrame, members: DataFrame) -> DataFrame:
     """Claims joined to every member holding their certificate (none: null member columns).
 
-    Claims without a certificate find nobody; they are dealt by claim id, or all of them would
-    meet in one task.
+    Claims without a certificate find nobody; they are dealt by their other columns, or all of them
+    would meet in one task.
     """
-    lost = F.when(F.col("certificate_number").isNull(), F.pmod(F.xxhash64("claim_id"), F.lit(1000)) + 1).otherwise(0)
+    lost = F.when(F.col("certificate_number").isNull(), F.pmod(F.xxhash64(*claims.columns), F.lit(1000)) + 1).otherwise(0)
     return claims.withColumn("_spread", lost).join(
         members.withColumn("_spread", F.lit(0).cast("bigint")), ["certificate_number", "_spread"], "left").drop("_spread")
 
@@ -123,8 +123,7 @@ def _age_on(date_col: str, completed_ages: bool):
 
 def claim_occurrences(claims: DataFrame, members: DataFrame, completed_ages: bool = False) -> DataFrame:
     """(cie10_code, member_id, age, occurred_on) per coded claim and member holding its certificate."""
-    coded = claims.where(F.col("cie10_code").isNotNull()).select(
-        "claim_id", "cie10_code", "certificate_number", "occurrence_date")
+    coded = claims.where(F.col("cie10_code").isNotNull()).select("cie10_code", "certificate_number", "occurrence_date")
     return with_holders(coded, members.select("member_id", "certificate_number", "age", "birth_date")).select(
         "cie10_code", "member_id", _age_on("occurrence_date", completed_ages).alias("age"),
         F.col("occurrence_date").alias("occurred_on"))

@@ -61,7 +61,7 @@ def create_tables(tables: GrowingTables, visits: DataFrame, terms: DataFrame, me
     members = tables.stage("members", members)
     tables.stage("timeline", positioned(visit_and_term_events(visits, terms, members)), "_month", replaces=True)
     none = claim_occurrences(tables.spark.createDataFrame(
-        [], "claim_id string, cie10_code string, certificate_number bigint, occurrence_date date"), members)
+        [], "cie10_code string, certificate_number bigint, occurrence_date date"), members)
     occurrences = none if inferred is None else stored(inferred_occurrences(inferred, members), "inferred-occurrences")
     tables.stage("code_statistics", code_statistics(occurrences), replaces=True)
     tables.stage("code_patients", occurrences.where("member_id is not null").select("cie10_code", "member_id").distinct())
