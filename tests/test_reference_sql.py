@@ -6,8 +6,8 @@ import pytest
 
 from tests.compare import assert_same
 from vitalake.plans import (
-    bronze, claim_history, claims, costs, coverage, episodes, gold, inference, members, quality, reference_sql as R, refresh,
-    silver, timeline, visits,
+    bronze, claim_history, claims, costs, coverage, episodes, gold, inference, members, premiums, quality, reference_sql as R,
+    refresh, retention, silver, timeline, visits,
 )
 from vitalake.streaming import claims_warehouse, jobs as streaming
 
@@ -87,6 +87,8 @@ CASES = [
     (bronze.claims_ingest_reconciliation, R.CLAIMS_INGEST_RECONCILIATION),
     (costs.provider_cost_outliers, R.PROVIDER_COST_OUTLIERS),
     (costs.member_cost_concentration, R.MEMBER_COST_CONCENTRATION),
+    (premiums.cost_per_member_month, R.COST_PER_MEMBER_MONTH),
+    (retention.purge_expired_members, R.PURGE_EXPIRED_MEMBERS),
 ]
 
 

@@ -126,8 +126,11 @@ PROMPT_PARTS = (
 )
 
 
-def prompts_frame(visits: DataFrame, context: str) -> DataFrame:
-    """One prompt per visit row with a note: specialty ('null' if missing), note, context."""
+def prompts_frame(visits: DataFrame, context: Column | str) -> DataFrame:
+    """One prompt per visit row with a note: specialty ('null' if missing), note, context.
+
+    The context is one text for all visits, or a column with each visit's own.
+    """
     p = PROMPT_PARTS
     prompt = F.concat(
         F.lit(p[0]), F.coalesce(F.col("specialty"), F.lit("null")), F.lit(p[1]), F.col("closure_json"),

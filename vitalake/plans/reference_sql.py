@@ -836,3 +836,42 @@ LOAD_SEED_FILES = " UNION ALL ".join(
     f"count(DISTINCT v) AS distinct_values, {'coalesce(sum(length(v)), 0)' if c.endswith('*') else 'NULL'} AS characters "
     f"FROM (SELECT {'nullif(' + c[:-1] + ', \'\')' if c.endswith('*') else c} AS v FROM {table})"
     for table, columns in SEED_COLUMNS.items() for c in columns.split())
+
+COST_PER_MEMBER_MONTH = f"""
+WITH d AS (
+  SELECT member_id, year(fecha_nacimiento::DATE) AS born,
+         unnest(range(spell_start, least(spell_end, DATE '2025-10-01'), INTERVAL 1 DAY))::DATE AS day
+  FROM ({COVERAGE_SPELLS}) JOIN certificates ON id = member_id),
+c AS (
+  SELECT claim_id, occurrence_date AS day, any_value({amount('PAGOS')}) AS paid, min(d.member_id) AS member_id
+  FROM ({CLAIM_WINNERS}) JOIN certificates ON numero_certificado = certificate_number
+  JOIN d ON d.member_id = id AND d.day = occurrence_date GROUP BY 1, 2),
+e AS (
+  SELECT day, born, 1 AS covered, 0 AS claim, 0 AS paid FROM d UNION ALL
+  SELECT day, year(fecha_nacimiento::DATE), 0, 1, paid FROM c JOIN certificates ON id = member_id WHERE paid IS NOT NULL),
+g AS (
+  SELECT date_trunc('month', day)::DATE AS month,
+         CASE WHEN year(day) - born < 65 THEN '<65' WHEN year(day) - born < 75 THEN '65-74'
+              WHEN year(day) - born < 85 THEN '75-84' ELSE '85+' END AS age_group,
+         sum(covered) AS covered_days, sum(claim) AS claims, sum(paid) AS paid FROM e GROUP BY ALL)
+SELECT *, paid::DOUBLE / (covered_days / day(last_day(month))) AS paid_per_member_month FROM g
+"""
+
+PURGE_EXPIRED_MEMBERS = f"""
+WITH d AS (
+  SELECT member_id, unnest([start_date, end_date]) AS day FROM ({SILVER_TERMS}) UNION ALL
+  SELECT member_id, consultation_date FROM ({SILVER_VISITS}) UNION ALL
+  SELECT id, occurrence_date FROM ({SILVER_CLAIMS}) JOIN certificates ON numero_certificado = certificate_number),
+x AS (SELECT member_id FROM d JOIN certificates ON id = member_id GROUP BY 1 HAVING max(day) < DATE '2024-10-01'),
+v AS (SELECT id FROM consultations WHERE certificate_number IN (FROM x)),
+r AS (
+  SELECT 'certificates' AS table_name, id IN (FROM x) AS gone FROM certificates UNION ALL
+  SELECT 'terms', certificate_number IN (FROM x) FROM terms UNION ALL
+  SELECT 'consultations', certificate_number IN (FROM x) FROM consultations UNION ALL
+  SELECT 'claims', NumCertificado IN (SELECT numero_certificado FROM certificates WHERE id IN (FROM x))
+         AND NumCertificado NOT IN (SELECT numero_certificado FROM certificates WHERE id NOT IN (FROM x)) FROM claims UNION ALL
+  SELECT 'model_replies', consulta_id IN (FROM v) FROM model_replies UNION ALL
+  SELECT 'coded_notes', consulta_id IN (FROM v) FROM coded_notes)
+SELECT table_name, count(*) AS rows_before, count(*) FILTER (gone) AS rows_removed,
+       count(*) - count(*) FILTER (gone) AS rows_after FROM r GROUP BY 1
+"""

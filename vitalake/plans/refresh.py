@@ -61,6 +61,32 @@ def _gate(report: DataFrame, layer: str) -> None:
         raise QualityGateError(f"{layer} checks failed: {verdict.failed_checks} failing checks")
 
 
+def write_gold(warehouse: Warehouse, replies: DataFrame | None, ts: dt.datetime, label: str = DEFAULT_LABEL,
+               enforce: bool = False) -> None:
+    """Build the gold tables over the stored silver ones and commit them together.
+
+    With model replies the inferred diagnoses and their summary are built as well.
+    """
+    s = {name: warehouse.read("silver", name) for name in SILVER_TABLES}
+    run_id = new_run_id()
+    written = []
+    inferred = None
+    if replies is not None:
+        inferred_rows = infer_from_replies(s["consultations"], replies, ts, label)
+        warehouse.write("gold", "inferred_diagnoses", inferred_rows, run_id)
+        inferred = warehouse.read_version("gold", run_id, "inferred_diagnoses")
+        warehouse.write("gold", "extraction_summary", extraction_counts(inferred), run_id)
+        written += ["inferred_diagnoses", "extraction_summary"]
+
+    gold = gold_tables(s, inferred, ts)
+    for name, df in gold.items():
+        warehouse.write("gold", name, df, run_id, TIMELINE_PARTITIONS if name == "fact_clinical_interactions" else None)
+    written += list(gold)
+    if enforce:
+        _gate(run_layer_checks(stored_tables(warehouse, {"gold": run_id}), ("gold",)), "gold")
+    warehouse.commit("gold", run_id, written)
+
+
 def refresh(
     spark: SparkSession,
     source_dir: str,
@@ -92,34 +118,17 @@ def refresh(
         _gate(run_layer_checks(stored_tables(warehouse), ("bronze",)), "bronze")
 
     write_silver(warehouse, as_of)
-    s = {name: warehouse.read("silver", name) for name in SILVER_TABLES}
-
     if use_replies is None:
         use_replies = client_factory is None and has_input(spark, source_dir, "model_replies")
     replies = None
     if client_factory is not None:
-        prompts = prompts_frame(distinct_visits(s["consultations"]), context_text(s["diagnoses"]))
+        prompts = prompts_frame(distinct_visits(warehouse.read("silver", "consultations")),
+                                context_text(warehouse.read("silver", "diagnoses")))
         warehouse.publish("silver", {"model_replies": call_model(prompts, client_factory, concurrency)})
         replies = warehouse.read("silver", "model_replies")
     elif use_replies:
         replies = read_raw(spark, source_dir, "model_replies")
-    run_id = new_run_id()
-    written = []
-    inferred = None
-    if replies is not None:
-        inferred_rows = infer_from_replies(s["consultations"], replies, ts, label)
-        warehouse.write("gold", "inferred_diagnoses", inferred_rows, run_id)
-        inferred = warehouse.read_version("gold", run_id, "inferred_diagnoses")
-        warehouse.write("gold", "extraction_summary", extraction_counts(inferred), run_id)
-        written += ["inferred_diagnoses", "extraction_summary"]
-
-    gold = gold_tables(s, inferred, ts)
-    for name, df in gold.items():
-        warehouse.write("gold", name, df, run_id, TIMELINE_PARTITIONS if name == "fact_clinical_interactions" else None)
-    written += list(gold)
-    if enforce:
-        _gate(run_layer_checks(stored_tables(warehouse, {"gold": run_id}), ("gold",)), "gold")
-    warehouse.commit("gold", run_id, written)
+    write_gold(warehouse, replies, ts, label, enforce)
     return run_layer_checks(stored_tables(warehouse))
 
 

@@ -185,6 +185,13 @@ class Warehouse:
                 self._schemas[(layer, row.table_name)] = (row.v.schema_json, row.v.bucket_by)
         return self._versions[layer]
 
+    def superseded(self, layer: str) -> list[str]:
+        """Folders of committed table versions that a newer one has replaced, oldest first."""
+        current = self.current_versions(layer)
+        old = [(row.run_id, row.table_name) for row in self.commits(layer).select("run_id", "table_name").collect()
+               if row.run_id < current[row.table_name]]
+        return [self.table_path(layer, run_id, table) for run_id, table in sorted(old)]
+
     def reload(self) -> None:
         self._versions.clear()
         self._schemas.clear()
