@@ -57,3 +57,15 @@ def test_rows_that_stay(spark, odd_docs, no_docs):
     assert left.count() == odd_docs.where("text is null or lower(text) != 'the same text'").count()
     assert contamination.without_contaminated(no_docs, bench).count() == 0
     assert contamination.without_contaminated(odd_docs, bench.limit(0)).count() == odd_docs.count()
+
+
+def test_blocks_of_windows_give_the_same_matches(spark, monkeypatch):
+    docs = spark.createDataFrame([(i, " ".join(f"w{j}" for j in range(i, i + 30))) for i in range(10)], "doc_id bigint, text string")
+    bench = spark.createDataFrame([("a", " ".join(f"w{j}" for j in range(5, 25))), ("b", "w3 w4 w5")], "item_id string, text string")
+
+    def found():
+        return sorted(map(repr, contamination.contamination(docs, bench, window=4).collect()))
+
+    whole = found()
+    monkeypatch.setattr(contamination, "PHRASES_AT_ONCE", 5)
+    assert found() == whole

@@ -14,7 +14,6 @@ from __future__ import annotations
 
 import itertools
 from collections.abc import Iterator
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from vitalake.llm.texts import chunks, flat_bytes, read_table
-from vitalake.sources.warehouse import stored
+from vitalake.sources.warehouse import run_folder, stored
 
 #: Free places between two documents of a segment; longer than any phrase and its slop.
 GAP = 512
@@ -167,9 +166,13 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = 13, slop:
     index = stored(position_index(docs), "position-index")
     phrases = ((r.item, r.phrase) for r in item_windows(benchmark, window).toLocalIterator())
     blocks = iter(lambda: list(itertools.islice(phrases, PHRASES_AT_ONCE)), [])
-    matches = [find_phrases(index, block, slop) for block in blocks] or [find_phrases(index, [], slop)]
+    # Each block's matches are stored before the next block arrives, so the driver holds one block.
+    folder = run_folder(docs.sparkSession, "phrase-matches")
+    find_phrases(index, next(blocks, []), slop).write.parquet(folder)
+    for block in blocks:
+        find_phrases(index, block, slop).write.mode("append").parquet(folder)
     exact = F.col("distance") == 0
-    found = reduce(DataFrame.union, matches).groupBy("doc_id", "text_hash").agg(
+    found = docs.sparkSession.read.schema(MATCH).parquet(folder).groupBy("doc_id", "text_hash").agg(
         F.array_sort(F.collect_set(F.when(exact, F.struct("first", "past")))).alias("spans"),
         F.array_sort(F.collect_set(F.when(exact, F.col("item")))).alias("items"),
         F.collect_set("item").alias("all_items"))
