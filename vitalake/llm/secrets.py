@@ -39,8 +39,9 @@ CLASSES = (
     CharacterClass("entropy_hex", r"(?<![A-Za-z0-9])[0-9A-Fa-f]{20,}(?![A-Za-z0-9])", DIGITS + "ABCDEFabcdef", 3.0),
     CharacterClass("entropy_base64", r"[A-Za-z0-9+/_=-]{20,}", DIGITS + UPPER + UPPER.lower() + "+/_=-", 3.8),
 )
-#: Words and compound words, numbers, and universally unique identifiers are no secrets.
-ALLOWED = (r"^[A-Za-z_/=-]+$", r"^[0-9+/_=-]+$",
+#: Words and compound words, numbers, and universally unique identifiers are no secrets. Letters whose
+#: case keeps changing, or seven consonants in a row, make no word: there the entropy decides.
+ALLOWED = (r"^(?!.*[a-z][A-Z]{1,3}[a-z]{1,2}[A-Z])(?!.*(?i:[b-df-hj-np-tv-xz]{7}))[A-Za-z_/=-]+$", r"^[0-9+/_=-]+$",
            r"^[0-9a-fA-F]{8}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{4}-[0-9a-fA-F]{12}$")
 WINDOW = 20
 
