@@ -45,7 +45,8 @@ def frequent_pathways(steps: DataFrame, min_share: float = 0.02) -> DataFrame:
     total = steps.select("member_id").distinct().count()
     needed = max(1, int((Decimal(str(min_share)) * total).to_integral_value(ROUND_CEILING)))
     common = steps.select("member_id", "step").distinct().groupBy("step").agg(F.count(F.lit(1)).alias("n")).where(F.col("n") >= needed)
-    days = steps.join(common.select("step"), "step").groupBy("member_id", "day").agg(F.sort_array(F.collect_list("step")).alias("steps"))
+    # Few steps can be common: at most a member's mean number of different steps, divided by the share.
+    days = steps.join(F.broadcast(common.select("step")), "step").groupBy("member_id", "day").agg(F.sort_array(F.collect_list("step")).alias("steps"))
     histories = stored(days.groupBy("member_id").agg(F.sort_array(F.collect_list(F.struct("day", "steps")))["steps"].alias("sequence")),
                        "care-histories")
     n = histories.count()
