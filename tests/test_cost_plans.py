@@ -79,6 +79,15 @@ def test_episodes_of_a_busy_member(spark, gap):
     assert sorted(map(tuple, episodes.episodes(contacts, gap).collect())) == sorted(want)
 
 
+def test_members_are_dealt_to_the_wanted_tasks(spark):
+    """Small as the rows are, they are not put together in one task."""
+    visits = spark.range(2000).selectExpr("id as consulta_id", "id % 50 as member_id", "date_add(date'2024-01-01', int(id % 90)) as consultation_date")
+    bills = claims.claim_winners(claim_rows(spark, ("a", "202501", "01/02/2024", None, "1", 7)))
+    members = spark.range(50).selectExpr("id as member_id", "id as certificate_number")
+    runs = episodes.episodes(episodes.daily_contacts(visits, bills, members, 5))
+    assert runs.rdd.getNumPartitions() == 5 and runs.agg({"visits": "sum"}).first()[0] == 2000
+
+
 def test_triangle_by_hand(spark):
     """Quarters of 2024; factors: (150+220+30)/(100+200+30) after none, 165/150 after one... and 1 where nothing was paid."""
     booked = [("a", "202402", "01/02/2024", "100"), ("b", "202405", "01/02/2024", "50"), ("c", "202408", "01/02/2024", "15"),
