@@ -81,3 +81,14 @@ def test_answered_visits_are_not_asked_again(spark, open_visits, crash):
 
     third = model_calls.resume_model_calls(spark, open_visits, counting_client(calls), **size)
     assert third.where("model_calls > 0").count() == 0 and third.count() == len(notes)
+
+
+def test_rounds_grow_while_the_model_is_quick(spark, tmp_path):
+    """A thousand made-up notes, one call per task at first: rounds do not grow in number with the visits."""
+    visits = spark.range(1000).selectExpr("id as consulta_id", "'x' as specialty", "concat('note ', id) as closure_json")
+    (tmp_path / "calls").mkdir()
+    answers = model_calls.call_pending(visits, spark.createDataFrame([], model_calls.MODEL_REPLIES), "", counting_client(
+        str(tmp_path / "calls")), str(tmp_path / "log"), concurrency=2, calls_per_task=1)
+    assert answers.count() == answers.select("consulta_id").distinct().count() == 1000
+    assert sum(calls_in(tmp_path / "calls").values()) == 1000
+    assert len(answers.inputFiles()) < 100

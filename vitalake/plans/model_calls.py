@@ -1,9 +1,10 @@
 """Finishing a stopped extraction with a live model: only visits without a good answer are asked.
 
-Answers are kept in a log, a folder that every run adds to. The visits to ask are dealt into
-blocks; a block's tasks call the model, and each task's answers become visible in the log when the
+Answers are kept in a log, a folder that every run adds to. The visits to ask are taken in
+rounds; a round's tasks call the model, and each task's answers become visible in the log when the
 task ends, not when the job does. A run that stops, at whatever point, therefore loses at most
-the answers of the tasks that were running when their machine went down, ``calls_per_task`` each. A client that can go on no
+the answers of the tasks that were running when their machine went down: ``calls_per_task`` each, or
+what a quick model answers in about ``ROUND_SECONDS``. A client that can go on no
 longer (a spent quota, say) raises :class:`StopCalling`, and its task stores what it has.
 """
 
@@ -11,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 import sys
+import time
 from collections.abc import Callable, Iterator
 
 import pandas as pd
@@ -26,7 +28,7 @@ from vitalake.plans.silver import silver_frame
 from vitalake.plans.visits import distinct_visits
 from vitalake.sources.raw import read_raw
 from vitalake.sources.schemas import MODEL_REPLIES
-from vitalake.sources.warehouse import Warehouse, new_run_id, run_folder
+from vitalake.sources.warehouse import Warehouse, new_run_id, run_folder, stored
 
 # Executors need pandas, but not this package.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
@@ -34,6 +36,10 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 # A finished task moves its files into the folder by itself.
 VISIBLE_PER_TASK = {"mapreduce.fileoutputcommitter.algorithm.version": "2"}
 
+# Rounds grow until one takes this long, so that starting them costs little beside the calls.
+ROUND_SECONDS = 10
+PLACES = 1 << 40
+
 
 class StopCalling(Exception):
     """Raised by a client that will answer nothing more in this run."""
@@ -81,20 +87,27 @@ def call_pending(visits: DataFrame, replies: DataFrame, context: str, client_fac
     """Ask for every visit with a note that has no good answer; returns this run's answers.
 
     ``visits`` has one row per visit. ``concurrency`` tasks call at the same time.
+    The first round asks for ``calls_per_task`` visits in each; later ones for more while the model is quick.
     """
     spark = visits.sparkSession
     run = new_run_id()
     answered = good_answers(replies.unionByName(stored_answers(spark, log)))
     pending = visits.where(F.col("closure_json").isNotNull()).join(answered.select("consulta_id"), "consulta_id", "left_anti")
-    blocks = -(-pending.count() // (concurrency * calls_per_task))
-    folder = run_folder(spark, "pending-visits")
-    dealt = pending.select("consulta_id", "specialty", "closure_json", F.pmod(F.xxhash64("consulta_id"), F.lit(max(blocks, 1))).alias("block"))
-    dealt.repartition("block").write.partitionBy("block").parquet(folder)
-    for block in [row.block for row in spark.read.parquet(folder).select("block").distinct().collect()] if blocks else []:
-        asked = spark.read.schema("consulta_id bigint, specialty string, closure_json string").parquet(f"{folder}/block={block}")
+    # In the order of a hash, a range of places is a share of the visits that lies together in the files.
+    place = F.pmod(F.xxhash64("consulta_id"), F.lit(PLACES)).alias("place")
+    dealt = stored(pending.select("consulta_id", "specialty", "closure_json", place).repartition(
+        F.shiftright("place", 32)).sortWithinPartitions("place"), "pending-visits")
+    blocks = -(-dealt.count() // (concurrency * calls_per_task))
+    done, size = 0, 1
+    while done < blocks:
+        end = min(done + size, blocks)
+        asked = dealt.where((F.col("place") >= PLACES * done // blocks) & (F.col("place") < PLACES * end // blocks)).drop("place")
         # The notes are dealt out before the long shared context is added to each.
         prompts = prompts_frame(asked.repartition(concurrency), context).select("consulta_id", "prompt")
+        began = time.monotonic()
         prompts.mapInPandas(ask(client_factory), MODEL_REPLIES).write.mode("append").options(**VISIBLE_PER_TASK).parquet(f"{log}/{run}")
+        size = max(1, int(size * min(4, ROUND_SECONDS / (time.monotonic() - began))))
+        done = end
     return stored_answers(spark, f"{log}/{run}")
 
 
