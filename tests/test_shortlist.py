@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import functions as F
+import numpy as np
+from pyspark.sql import Row, functions as F
 
 from vitalake.plans import shortlist
 
@@ -42,3 +43,17 @@ def test_small_and_empty_catalogs(spark):
     visits = spark.createDataFrame([(1, "dolor")], VISITS)
     assert shortlist.shortlists(visits, spark.createDataFrame([("A", "x"), ("B", "Dolor")], CATALOG)).first().cie10_codes == ["B", "A"]
     assert shortlist.shortlists(visits, spark.createDataFrame([], CATALOG)).first().cie10_codes == []
+
+
+def test_common_words_are_scored_once():
+    """Made-up catalog and notes: equal to scoring every code, though a set of common words is scored a single time."""
+    rng = np.random.default_rng(5)
+    weight = {f"w{i}": 1.0 + i // 3 for i in range(60)}
+    rows = [Row(cie10_code=f"C{i:04}", lines="", weights=[(w, weight[w]) for j, w in enumerate(weight) if rng.random() < 1 / (1 + j)])
+            for i in range(400)]
+    index = shortlist.CodeIndex(rows)
+    notes = [list(rng.choice([*weight, "other"], rng.integers(0, 9), replace=False)) for _ in range(300)]
+    for note, found in zip(notes, index.fits(notes, 7).to_pylist()):
+        want = sorted((-sum(v for w, v in r.weights if w in note), len(r.weights), r.cie10_code) for r in rows)[:7]
+        assert [(f["miss"], f["size"], f["code"]) for f in found] == want
+    assert 0 < len(index.wide) < len(weight) and 0 < len(index.known) <= index.KEPT
